@@ -1,0 +1,21 @@
+"""Join-side sizing: broadcast only what has been shown to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side is broadcast after its size has been checked.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to the planner.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
+    side; beyond the limit Catalyst and AQE pick a shuffle join (with skew
+    splitting) instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
