@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import json
 from collections.abc import Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+# The UDFs below travel to the Python workers with their helpers, so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def json_scalar(col: Column) -> Column:
     """Encode a string, boolean or number as JSON text, non-ASCII characters unescaped."""
