@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemend.operators.sizing import broadcast_if_small
 
 
 def _value(v) -> Column:
@@ -138,14 +137,18 @@ def align(rows: DataFrame, schema: StructType, defaults: Mapping[str, object] |
     return rows.select(*cols)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], start: Column, column: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], start: Column, column: str,
+                few: bool = False) -> DataFrame:
     """Add ``column`` = ``start`` + 1, 2, ... following ``order`` (which must be a key).
 
-    Rows are range-partitioned and sorted on ``order``; each partition's rows are
-    numbered locally and shifted by the row counts of the partitions before it, so
-    no single task sees all rows. ``start`` is a scalar Column (for example a
-    scalar subquery).
+    With ``few`` (inputs bounded by a caller-supplied list, such as seeded rows)
+    one small window numbers the rows. Otherwise rows are range-partitioned and
+    sorted on ``order``; each partition numbers its rows locally and adds the row
+    counts of the partitions before it, so no single task sees all rows.
+    ``start`` is a scalar Column (for example a scalar subquery).
     """
+    if few:
+        return rows.withColumn(column, start + F.row_number().over(Window.orderBy(*order)))
     ordered = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
@@ -164,10 +167,10 @@ def next_id(df: DataFrame, id_col: str) -> Column:
 
 
 def assign_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
-               order: Sequence[str]) -> DataFrame:
+               order: Sequence[str], few: bool = False) -> DataFrame:
     """Give new rows ids above every id of ``existing``, numbered in ``order``."""
     return number_rows(new_rows.drop(id_col) if id_col in new_rows.columns else new_rows,
-                       order, next_id(existing, id_col), id_col)
+                       order, next_id(existing, id_col), id_col, few=few)
 
 
 def _with_marks(base: DataFrame, added: DataFrame, mark: str | None) -> DataFrame:
@@ -192,12 +195,11 @@ def insert_missing(df: DataFrame, rows: DataFrame, on, defaults: Mapping[str, ob
     else:
         rows = rows.dropDuplicates(on)
     # Only existing keys that are also candidates matter: a semi-join against the
-    # (small, size-checked) candidate keys keeps the anti-join side small.
-    candidate_keys = broadcast_if_small(rows.select(*on).distinct())
-    present = df.select(*on).join(candidate_keys, on, "left_semi")
+    # candidate keys keeps the anti-join side as small as the candidate list.
+    present = df.select(*on).join(rows.select(*on).distinct(), on, "left_semi")
     new = rows.join(present, on, "left_anti")
     if id_col:
-        new = assign_ids(new, df, id_col, list(order or on))
+        new = assign_ids(new, df, id_col, list(order or on), few=True)
     return _with_marks(df, align(new, df.schema, defaults), mark)
 
 
@@ -236,14 +238,14 @@ def update_or_seed(defaults: DataFrame, fields: DataFrame, scope: Column,
     mistake for comparison.
     """
     scoped = fields.where(scope).select(F.col("id").alias("_fid"), "name")
-    scoped = broadcast_if_small(scoped)
     in_scope = defaults.join(scoped, defaults["field_id"] == scoped["_fid"], "inner")
     key = "field_id" if match_on == "field_id" else id_col
     lookup = in_scope.select(F.col(key).alias("field_id"), values.alias("_value"))
     updated = update_from_lookup(defaults, lookup, "field_id", {value_col: "_value"}, mark)
     seeds = (scoped.where(F.col("name").isin(list(names)) & ~in_scope.exists())
              .select(F.col("_fid").alias("field_id"), values.alias(value_col)))
-    seeds = assign_ids(seeds, defaults, id_col, ["field_id"])
+    # Seeds are bounded by the scope fields named in ``names``.
+    seeds = assign_ids(seeds, defaults, id_col, ["field_id"], few=True)
     seeds = align(seeds, defaults.schema)
     if mark:
         seeds = seeds.withColumn(mark, F.lit(True))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from tablemend.operators.literals import literal_rows
 
 CHANGE_SCHEMA = StructType([
     StructField("table_name", StringType()), StructField("row_key", StringType()),
@@ -131,14 +132,14 @@ def change_list(spark: SparkSession, before: Mapping[str, DataFrame], after: Map
             continue
         old = before.get(name)
         if old is None:
-            old = spark.createDataFrame([], after[name].schema)
+            old = literal_rows(spark, [], after[name].schema)
         ident = identities.get(name, RowIdentity(key=None))
         if ident.key is None:
             parts.append(_bag_changes(name, old, after[name]))
         else:
             parts.append(_keyed_changes(name, old, after[name], ident))
     if not parts:
-        return spark.createDataFrame([], CHANGE_SCHEMA)
+        return literal_rows(spark, [], CHANGE_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -162,7 +163,7 @@ def change_summary(spark: SparkSession, changes: DataFrame, tables: Iterable[str
         .alias("deleted"),
         F.sum(F.when(F.col("change") == "update", 1).otherwise(0)).alias("updated"),
         F.max(F.col("change") == "drop").alias("dropped"))
-    names = spark.createDataFrame([(t,) for t in tables], "table_name string")
+    names = literal_rows(spark, [(t,) for t in tables], "table_name string")
     return names.join(agg, "table_name", "left").select(
         "table_name",
         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),

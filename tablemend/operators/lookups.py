@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.operators.sizing import broadcast_if_small
 
 
 def _cols(on: str | Sequence[str]) -> list[str]:
@@ -36,7 +35,7 @@ def resolve_ids(registry: DataFrame, keys: DataFrame, on: Sequence[str],
     the value column raise when it is computed, naming the key.
     """
     on = _cols(on)
-    wanted = broadcast_if_small(keys.select(*on).distinct())
+    wanted = keys.select(*on).distinct()
     stats = (registry.select(*on, value).join(wanted, on, "left_semi")
              .groupBy(*on)
              .agg(F.count(F.lit(1)).alias("_entries"),

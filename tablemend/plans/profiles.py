@@ -10,6 +10,7 @@ from tablemend.plans import erp, steps
 from tablemend.plans.runs import publish
 from tablemend.plans.snapshots import read_table_of, read_tables
 from tablemend.sources.snapshot import load_snapshot as load_folder
+from tablemend.operators.literals import literal_rows
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -173,8 +174,8 @@ def tracking_references(spark: SparkSession, folder: str) -> DataFrame:
 def pre_install_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the required modules exist (and in what state) and which the pre phase seeds."""
     modules = read_table_of(spark, folder, "ir_module_module")
-    wanted = spark.createDataFrame([(n, i) for i, n in enumerate(erp.PRE_INSTALL_MODULES)],
-                                   "name string, _pos int")
+    wanted = literal_rows(spark, [(n, i) for i, n in enumerate(erp.PRE_INSTALL_MODULES)],
+                          "name string, _pos int")
     found = (modules.join(wanted.select("name"), "name", "left_semi").groupBy("name")
              .agg(F.min("state").alias("state")).withColumn("_present", F.lit(True)))
     return (wanted.join(found, "name", "left")

@@ -11,6 +11,7 @@ from tablemend.operators.merge import exact_duplicates, latest_per_key, upsert_b
 from tablemend.plans import erp
 from tablemend.plans.runs import publish
 from tablemend.plans.snapshots import read_table_of, read_tables
+from tablemend.operators.literals import literal_rows
 
 
 def _registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def purge_orphans(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     reg = tables["ir_model_data"]
     models, targets = _record_targets(tables)
     if targets is None:
-        empty = reg.sparkSession.createDataFrame([], "model string, purged bigint")
+        empty = literal_rows(reg.sparkSession, [], "model string, purged bigint")
         return reg, empty
     checked = F.coalesce(F.col("model").isin(models), F.lit(False))
     marked = reg.join(targets.withColumn("_exists", F.lit(True)), ["model", "res_id"], "left")

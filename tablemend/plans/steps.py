@@ -21,6 +21,7 @@ from tablemend.operators.changes import (append_links, delete_where, insert_miss
 from tablemend.operators.lookups import resolve_ids
 from tablemend.plans import erp
 from tablemend.sources.sinks import retire_tables
+from tablemend.operators.literals import literal_rows
 
 Tables = dict[str, DataFrame]
 
@@ -40,7 +41,8 @@ def _spark(tables: Tables):
 def seed_modules(tables: Tables, mark: str | None = None) -> Tables:
     """Add the required modules as 'to install' unless a module of that exact name exists."""
     modules = tables["ir_module_module"]
-    candidates = _spark(tables).createDataFrame(
+    candidates = literal_rows(
+        _spark(tables),
         [(name, erp.TO_INSTALL, pos) for pos, name in enumerate(erp.PRE_INSTALL_MODULES)],
         "name string, state string, _pos int")
     return _replace(tables, "ir_module_module",
@@ -100,7 +102,7 @@ def statement_group_pairs(registry: DataFrame) -> DataFrame:
     spark = registry.sparkSession
     roles = [("gid",) + tuple(erp.INVOICE_GROUP)] + [
         (f"hid{i}",) + tuple(key) for i, key in enumerate(erp.STATEMENT_GROUPS)]
-    keys = spark.createDataFrame(roles, "role string, module string, model string, name string")
+    keys = literal_rows(spark, roles, "role string, module string, model string, name string")
     resolved = resolve_ids(registry, keys, ["module", "model", "name"])
     one = resolved.agg(*[F.max(F.when(F.col("role") == r[0], F.col("res_id"))).alias(r[0])
                          for r in roles])

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tablemend.sources import fs
 from tablemend.sources.snapshot import CatalogSource, Snapshot, table_path
+from tablemend.operators.literals import literal_rows
 
 MANIFEST = "_SNAPSHOT.json"
 
@@ -113,7 +114,7 @@ def retire_tables(tables: Snapshot, names: Sequence[str]) -> tuple[Snapshot, Dat
             parts.append(tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), F.lit(True).alias("existed"), "row_count"))
         else:
-            parts.append(spark.createDataFrame([(name, False, None)], DROP_SCHEMA))
+            parts.append(literal_rows(spark, [(name, False, None)], DROP_SCHEMA))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
@@ -138,4 +139,4 @@ def drop_tables(spark: SparkSession, names: Sequence[str],
             spark.sql(f"DROP VIEW IF EXISTS {source.qualified(view)}")
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         rows.append((name, existed, count))
-    return spark.createDataFrame(rows, DROP_SCHEMA)
+    return literal_rows(spark, rows, DROP_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
                                StructType)
 
 from tablemend.sources import fs
+from tablemend.operators.literals import literal_rows
 
 Snapshot = dict[str, DataFrame]
 
@@ -87,7 +88,7 @@ def load_snapshot(spark: SparkSession, folder: str,
     for name, declared in schemas.items():
         path = table_path(folder, name)
         if not fs.exists(spark, path):
-            parts.append(spark.createDataFrame([(name, False, None, None, None)], REPORT_SCHEMA))
+            parts.append(literal_rows(spark, [(name, False, None, None, None)], REPORT_SCHEMA))
             continue
         actual = spark.read.parquet(path).schema
         ok = schema_conforms(declared, actual)

@@ -13,6 +13,7 @@ from tablemend.plans.registry import utc_date
 from tablemend.session import new_scratch_path
 from tablemend.sources import fs
 from tablemend.streaming.sources import run_to_end, stream_table
+from tablemend.operators.literals import literal_rows
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def latest_version(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The newest complete version of a result table kept as ``version=<batch>`` folders."""
     versions = _versions(spark, output)
     if not versions:
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{output}/version={versions[-1]}")
 
 
