@@ -15,7 +15,9 @@ def spark():
     from tablemend.session import build_session
     scratch = tempfile.mkdtemp(prefix="tablemend-tests-")
     session = build_session("local[8]", app_name="tablemend-tests", shuffle_partitions=8,
-                            checkpoint_dir=os.path.join(scratch, "checkpoints"))
+                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                  "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
