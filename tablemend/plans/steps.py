@@ -121,7 +121,7 @@ def link_groups(tables: Tables, mark: str | None = None) -> Tables:
 def statement_values():
     """Per field name, the JSON text of its setting; an unknown name raises naming it."""
     texts = {name: json_literal(v) for name, v in erp.STATEMENT_SETTINGS.items()}
-    return strict_lookup(F.col("name"), texts, what="statement setting for field")
+    return strict_lookup(F.col("name"), texts, what="statement setting")
 
 
 def statement_scope():

@@ -5,73 +5,29 @@ from __future__ import annotations
 import pytest
 from helpers import bag, diff_report, duck_rows, spark_rows
 
-from tablemend.plans import defaults, groups, profiles, registry, repairs, views
+from tablemend.plans import defaults, groups, inspect, profiles, registry, repairs, views
 from tablemend.plans import sql as refsql
 from tablemend.streaming import registry as streaming_registry
 from tablemend.streaming import views as streaming_views
 
-JOBS = {
-    "blank_unported_views": repairs.blank_unported_views,
-    "install_pending_modules": repairs.install_pending_modules,
-    "seed_pre_install_modules": repairs.seed_pre_install_modules,
-    "purge_deprecated_tracking": repairs.purge_deprecated_tracking,
-    "configure_statement_groups": repairs.configure_statement_groups,
-    "configure_statement_defaults": repairs.configure_statement_defaults,
-    "set_chatter_sided": repairs.set_chatter_sided,
-    "rename_unit_uom": repairs.rename_unit_uom,
-    "set_request_unit_hours": repairs.set_request_unit_hours,
-    "missing_owner_modules": registry.missing_owner_modules,
-    "registry_exact_duplicates": registry.registry_exact_duplicates,
-    "dedupe_model_data": registry.dedupe_model_data,
-    "conflicting_xmlids": registry.conflicting_xmlids,
-    "latest_model_data_per_xmlid": registry.latest_model_data_per_xmlid,
-    "orphan_view_records": registry.orphan_view_records,
-    "purge_orphan_model_data": registry.purge_orphan_model_data,
-    "records_per_module_model": registry.records_per_module_model,
-    "heavy_hitter_modules": registry.heavy_hitter_modules,
-    "inconsistent_registry_dates": registry.inconsistent_registry_dates,
-    "registry_growth_by_month": registry.registry_growth_by_month,
-    "upsert_model_data": registry.upsert_model_data,
-    "resolve_external_ids": registry.resolve_external_ids,
-    "views_to_blank": views.views_to_blank,
-    "views_to_blank_by_module": views.views_to_blank_by_module,
-    "blanking_order_effect": views.blanking_order_effect,
-    "broken_view_descendants": views.broken_view_descendants,
-    "view_inheritance_roots": views.view_inheritance_roots,
-    "view_arch_size_by_module": views.view_arch_size_by_module,
-    "largest_views": views.largest_views,
-    "views_without_owner": views.views_without_owner,
-    "view_owner_states": views.view_owner_states,
-    "views_per_model_type": views.views_per_model_type,
-    "implied_groups_closure": groups.implied_groups_closure,
-    "group_link_cycles": groups.group_link_cycles,
-    "group_implication_counts": groups.group_implication_counts,
-    "duplicate_group_links": groups.duplicate_group_links,
-    "default_fields_missing": defaults.default_fields_missing,
-    "default_users_missing": defaults.default_users_missing,
-    "duplicate_defaults": defaults.duplicate_defaults,
-    "unknown_statement_defaults": defaults.unknown_statement_defaults,
-    "statement_defaults_plan": defaults.statement_defaults_plan,
-    "snapshot_row_counts": profiles.snapshot_row_counts,
-    "users_chatter_summary": profiles.users_chatter_summary,
-    "duplicate_user_logins": profiles.duplicate_user_logins,
-    "leave_type_unit_summary": profiles.leave_type_unit_summary,
-    "uom_name_conflicts": profiles.uom_name_conflicts,
-    "uom_reference_units": profiles.uom_reference_units,
-    "fields_per_model": profiles.fields_per_model,
-    "module_state_summary": profiles.module_state_summary,
-    "unported_installed_modules": profiles.unported_installed_modules,
-    "pre_install_candidates": profiles.pre_install_candidates,
-    "streaming_registry_counts": streaming_registry.streaming_registry_counts,
-    "streaming_daily_registry_updates": streaming_registry.streaming_daily_registry_updates,
-    "streaming_dedupe_registry": streaming_registry.streaming_dedupe_registry,
-    "streaming_view_blanking": streaming_views.streaming_view_blanking,
-}
+MODULES = [defaults, groups, inspect, profiles, registry, repairs, views, streaming_registry,
+           streaming_views]
+APPROXIMATE = {"approx_distinct_targets_per_model"}
+
+
+def _job(name):
+    for module in MODULES:
+        if callable(getattr(module, name, None)):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+JOBS = {name: _job(name) for name in refsql.names() if name not in APPROXIMATE}
 EXACT = sorted(n for n in refsql.names() if n in JOBS)
 
 
 def test_every_reference_statement_is_checked():
-    assert set(refsql.names()) == set(EXACT) | {"approx_distinct_targets_per_model"}
+    assert set(refsql.names()) == set(EXACT) | APPROXIMATE
 
 
 def _compare(spark, folder, name):
