@@ -21,7 +21,6 @@ CHANGE_SCHEMA = StructType([
     StructField("old_value", StringType()), StructField("new_value", StringType()),
     StructField("rows", LongType()),
 ])
-_ENTRY = "struct<column_name:string,change:string,old_value:string,new_value:string,rows:bigint>"
 
 
 @dataclass(frozen=True)
@@ -41,13 +40,30 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def _entry(column: str | None, change: str, old: Column | None, new: Column | None,
-           rows: Column) -> Column:
-    return F.struct(F.lit(column).cast("string").alias("column_name"),
-                    F.lit(change).alias("change"),
-                    (old if old is not None else F.lit(None)).cast("string").alias("old_value"),
-                    (new if new is not None else F.lit(None)).cast("string").alias("new_value"),
-                    rows.cast("long").alias("rows"))
+# The change entries are written as SQL text: the whole projection is parsed in
+# the JVM at once instead of being assembled expression by expression.
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(text: str | None) -> str:
+    if text is None:
+        return "NULL"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _entry_sql(column: str | None, change: str, old: str, new: str, rows: str) -> str:
+    return (f"named_struct('column_name', CAST({_s(column)} AS STRING), 'change', {_s(change)}, "
+            f"'old_value', CAST({old} AS STRING), 'new_value', CAST({new} AS STRING), "
+            f"'rows', CAST({rows} AS BIGINT))")
+
+
+def _entries_sql(entries: list[str]) -> str:
+    return f"inline(filter(array({', '.join(entries)}), e -> e IS NOT NULL))"
+
+
+OUTPUT = ["table_name", "row_key", "column_name", "change", "old_value", "new_value", "rows"]
 
 
 def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIdentity) -> DataFrame:
@@ -60,30 +76,27 @@ def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIde
         if ident.repeats:
             return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
                                        *[F.any_value(c).alias(f"{prefix}{c}") for c in names])
-        return df.select(key, F.lit(1).cast("long").alias(f"{prefix}_n"),
-                         *[F.col(c).alias(f"{prefix}{c}") for c in names])
+        return df.selectExpr(_q(key), f"CAST(1 AS BIGINT) AS {prefix}_n",
+                             *[f"{_q(c)} AS {_q(prefix + c)}" for c in names])
 
-    b = side(before, "b_", cols)
-    a = side(after, "a_", after_cols)
-    j = b.join(a, key, "full_outer")
-    in_b, in_a = F.col("b__n").isNotNull(), F.col("a__n").isNotNull()
+    j = side(before, "b_", cols).join(side(after, "a_", after_cols), key, "full_outer")
+    in_b, in_a = "b__n IS NOT NULL", "a__n IS NOT NULL"
     entries = []
     for c in cols:
         if c in after_cols:
-            changed = in_b & in_a & ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-            entries.append(F.when(changed, _entry(c, "update", as_text(F.col(f"b_{c}")),
-                                                  as_text(F.col(f"a_{c}")), F.lit(1))))
+            old, new = _q("b_" + c), _q("a_" + c)
+            entries.append(f"CASE WHEN {in_b} AND {in_a} AND NOT ({old} <=> {new}) THEN "
+                           f"{_entry_sql(c, 'update', old, new, '1')} END")
     for c in after_cols:
-        entries.append(F.when(~in_b & in_a, _entry(c, "insert", None,
-                                                   as_text(F.col(f"a_{c}")), F.lit(1))))
-    entries.append(F.when(in_b & ~in_a, _entry(None, "delete", None, None, F.col("b__n"))))
-    insert_key_col = F.col(key) if insert_key == key else F.col(f"a_{insert_key}")
-    row_key = F.when(~in_b & in_a, as_text(insert_key_col)).otherwise(as_text(F.col(key)))
-    return (j.select(row_key.alias("row_key"),
-                     F.inline(F.filter(F.array(*[e.cast(_ENTRY) for e in entries]),
-                                       lambda e: e.isNotNull())))
-            .select(F.lit(name).alias("table_name"), "row_key", "column_name", "change",
-                    "old_value", "new_value", "rows"))
+        entries.append(f"CASE WHEN NOT ({in_b}) AND {in_a} THEN "
+                       f"{_entry_sql(c, 'insert', 'NULL', _q('a_' + c), '1')} END")
+    entries.append(f"CASE WHEN {in_b} AND NOT ({in_a}) THEN "
+                   f"{_entry_sql(None, 'delete', 'NULL', 'NULL', 'b__n')} END")
+    insert_key_col = _q(key) if insert_key == key else _q("a_" + insert_key)
+    row_key = (f"CASE WHEN NOT ({in_b}) AND {in_a} THEN CAST({insert_key_col} AS STRING) "
+               f"ELSE CAST({_q(key)} AS STRING) END AS row_key")
+    return (j.selectExpr(row_key, _entries_sql(entries))
+            .selectExpr(f"{_s(name)} AS table_name", *OUTPUT[1:]))
 
 
 def _bag_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -97,16 +110,14 @@ def _bag_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     j = b.join(a, cond, "full_outer").select(
         *[F.coalesce(b[c], a[c]).alias(c) for c in cols],
         (F.coalesce(a["_an"], F.lit(0)) - F.coalesce(b["_bn"], F.lit(0))).alias("_delta"))
-    row_key = F.concat_ws(",", *[F.coalesce(as_text(F.col(c)), F.lit("")) for c in cols])
-    entries = [F.when(F.col("_delta") > 0, _entry(c, "insert", None, as_text(F.col(c)),
-                                                  F.col("_delta"))) for c in cols]
-    entries.append(F.when(F.col("_delta") < 0, _entry(None, "delete", None, None, -F.col("_delta"))))
-    return (j.where(F.col("_delta") != 0)
-            .select(row_key.alias("row_key"),
-                    F.inline(F.filter(F.array(*[e.cast(_ENTRY) for e in entries]),
-                                      lambda e: e.isNotNull())))
-            .select(F.lit(name).alias("table_name"), "row_key", "column_name", "change",
-                    "old_value", "new_value", "rows"))
+    row_key = ("concat_ws(',', " + ", ".join(f"coalesce(CAST({_q(c)} AS STRING), '')"
+                                             for c in cols) + ") AS row_key")
+    entries = [f"CASE WHEN _delta > 0 THEN {_entry_sql(c, 'insert', 'NULL', _q(c), '_delta')} END"
+               for c in cols]
+    entries.append(f"CASE WHEN _delta < 0 THEN "
+                   f"{_entry_sql(None, 'delete', 'NULL', 'NULL', '-_delta')} END")
+    return (j.where("_delta <> 0").selectExpr(row_key, _entries_sql(entries))
+            .selectExpr(f"{_s(name)} AS table_name", *OUTPUT[1:]))
 
 
 def change_list(spark: SparkSession, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
