@@ -82,3 +82,27 @@ def test_drop_catalog_tables_with_declared_views(spark, scratch):
                                                         ("tm_old_source", True, 3)]
     assert not spark.catalog.tableExists("tm_old_source")
     assert not spark.catalog.tableExists("tm_old_view")
+
+
+def test_range_reads_lose_and_repeat_nothing(spark):
+    from tablemend.sources.jdbc import range_predicates, read_in_ranges
+    ids = [None, None, -(2 ** 62), 0, 1, 2, 3, 2 ** 62, 7, 7]
+    df = spark.createDataFrame([(i, str(i)) for i in ids], "id bigint, v string")
+    got = read_in_ranges(df, "id", 4).collect()
+    assert sorted(map(str, (r["id"] for r in got))) == sorted(map(str, ids))
+    preds = range_predicates("id", 0, 9, 3)
+    assert preds[0].endswith("OR id IS NULL") and len(preds) == 3
+
+
+def test_extract_and_publish_round_trips(spark, sf001, scratch):
+    from helpers import bag
+
+    from tablemend.plans import transfer
+    from tablemend.plans.snapshots import read_table_of
+    copied = transfer.copy_tables_from_database(spark, sf001, target=f"{scratch}/extract")
+    assert bag(copied.collect()) == bag(read_table_of(spark, sf001, "ir_model_data").collect())
+    report = transfer.publish_snapshot_to_database(spark, sf001, suffix="_round_trip").collect()
+    assert {r["table_name"] for r in report} == set(erp.SNAPSHOT_TABLES) - set(erp.TRACKING_TABLES)
+    assert all(r["same_rows"] for r in report)
+    with pytest.raises(TargetExistsError):
+        transfer.publish_snapshot_to_database(spark, sf001, suffix="_round_trip").collect()
