@@ -77,7 +77,13 @@ def inspect_json_text(text: str | None) -> tuple[bool, str, str | None]:
         value = json.loads(stripped, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return False, "invalid", None
-    return True, _kind(value), json.dumps(value, ensure_ascii=False)
+    canonical = json.dumps(value, ensure_ascii=False)
+    try:
+        canonical.encode("utf-8")
+    except UnicodeEncodeError:
+        # An escaped lone surrogate cannot be written as UTF-8 text; keep it escaped.
+        canonical = json.dumps(value, ensure_ascii=True)
+    return True, _kind(value), canonical
 
 
 JSON_INFO = StructType([StructField("valid", BooleanType()), StructField("kind", StringType()),
