@@ -101,15 +101,15 @@ def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIde
 
 def _bag_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     cols = before.columns
-    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_bn"))
-    a = after.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_an"))
-    cond = None
-    for c in cols:
-        term = b[c].eqNullSafe(a[c])
-        cond = term if cond is None else cond & term
-    j = b.join(a, cond, "full_outer").select(
-        *[F.coalesce(b[c], a[c]).alias(c) for c in cols],
-        (F.coalesce(a["_an"], F.lit(0)) - F.coalesce(b["_bn"], F.lit(0))).alias("_delta"))
+    # Each side gets its own column names, so versions sharing lineage join cleanly.
+    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_bn")).selectExpr(
+        *[f"{_q(c)} AS {_q('b_' + c)}" for c in cols], "_bn")
+    a = after.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_an")).selectExpr(
+        *[f"{_q(c)} AS {_q('a_' + c)}" for c in cols], "_an")
+    cond = " AND ".join(f"{_q('b_' + c)} <=> {_q('a_' + c)}" for c in cols)
+    j = b.join(a, F.expr(cond), "full_outer").selectExpr(
+        *[f"coalesce({_q('b_' + c)}, {_q('a_' + c)}) AS {_q(c)}" for c in cols],
+        "coalesce(_an, 0) - coalesce(_bn, 0) AS _delta")
     row_key = ("concat_ws(',', " + ", ".join(f"coalesce(CAST({_q(c)} AS STRING), '')"
                                              for c in cols) + ") AS row_key")
     entries = [f"CASE WHEN _delta > 0 THEN {_entry_sql(c, 'insert', 'NULL', _q(c), '_delta')} END"
