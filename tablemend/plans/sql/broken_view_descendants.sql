@@ -1,6 +1,6 @@
 WITH RECURSIVE blanked AS (
   SELECT DISTINCT d.res_id AS id FROM ir_model_data d JOIN ir_module_module m ON d.module = m.name
-  WHERE d.model = 'ir.ui.view' AND m.state <> 'installed'),
+  WHERE d.model = 'ir.ui.view' AND m.state <> 'installed' AND d.res_id IS NOT NULL),
 views AS (SELECT id, inherit_id, id IN (SELECT id FROM blanked) AS blanked FROM ir_ui_view),
 walk(start, cur, hops, seen, hit) AS (
   SELECT v.id, v.inherit_id, 1, [v.id], false FROM views v WHERE v.inherit_id IS NOT NULL AND NOT v.blanked

@@ -74,7 +74,8 @@ def unported_owners(modules: DataFrame) -> DataFrame:
 
 def owned_view_ids(registry: DataFrame, owners: DataFrame) -> DataFrame:
     """``id`` of every view some registry row assigns to one of ``owners``."""
-    return (registry.where(F.col("model") == erp.VIEW_MODEL).select("module", "res_id")
+    return (registry.where((F.col("model") == erp.VIEW_MODEL) & F.col("res_id").isNotNull())
+            .select("module", "res_id")
             .join(owners, "module", "left_semi")
             .select(F.col("res_id").alias("id")))
 

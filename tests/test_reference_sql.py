@@ -61,3 +61,9 @@ def test_distinct_target_estimates_within_bounds(spark, request, folder_name):
         assert r["records"] == records
         bound = 2 if distinct < 40 else 0.05 * distinct
         assert abs(r["distinct_targets"] - distinct) <= bound
+
+
+def test_descendant_walk_reaches_views_despite_null_targets(spark, odd):
+    # the odd tables hold view identifiers with NULL res_id, which must not hide any chain
+    assert views.broken_view_descendants(spark, odd).count() > 0
+    assert views.view_blanking_impact(spark, odd).where("broken_views > 0").count() > 0
