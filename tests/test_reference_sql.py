@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 from helpers import bag, diff_report, duck_rows, spark_rows
 
-from tablemend.plans import (defaults, groups, inspect, profiles, registry, repairs, transfer,
-                             views)
+from tablemend.plans import (defaults, groups, inspect, profiles, registry, repairs, runs,
+                             transfer, views)
 from tablemend.plans import sql as refsql
 from tablemend.streaming import registry as streaming_registry
 from tablemend.streaming import views as streaming_views
 
-MODULES = [defaults, groups, inspect, profiles, registry, repairs, transfer, views,
+MODULES = [defaults, groups, inspect, profiles, registry, repairs, runs, transfer, views,
            streaming_registry, streaming_views]
 APPROXIMATE = {"approx_distinct_targets_per_model"}
 
