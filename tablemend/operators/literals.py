@@ -15,15 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def sql_literal(value) -> str:
+    """A Python scalar as SQL literal text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]],
                  schema: StructType | str) -> DataFrame:
-    """A DataFrame of ``rows`` (tuples in schema order) with the given schema."""
+    """A DataFrame of ``rows`` (tuples in schema order) with the given schema.
+
+    The rows are written as one SQL expression, so building the table costs a
+    single call into the JVM however many values it holds.
+    """
     if isinstance(schema, str):
         from pyspark.sql.types import _parse_datatype_string
         schema = _parse_datatype_string(schema)
     fields = schema.fields
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+        return spark.range(0).selectExpr(
+            *[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields])
+    structs = ", ".join(
+        "named_struct(" + ", ".join(
+            f"'{f.name}', CAST({sql_literal(v)} AS {f.dataType.simpleString()})"
+            for v, f in zip(row, fields)) + ")"
+        for row in rows)
+    return spark.range(1).selectExpr(f"inline(array({structs}))")
