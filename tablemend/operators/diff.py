@@ -66,11 +66,57 @@ def _entries_sql(entries: list[str]) -> str:
 OUTPUT = ["table_name", "row_key", "column_name", "change", "old_value", "new_value", "rows"]
 
 
+# Changed ids (8 bytes each) broadcast for the row comparison: about 40 MB at most.
+CHANGED_KEYS_BROADCAST = 5_000_000
+
+
+def _hash_sql(names: list[str], seed: int) -> str:
+    nulls = ", ".join(f"isnull({_q(c)})" for c in names) or "false"
+    values = "".join(f", {_q(c)}" for c in names)
+    return f"xxhash64({seed}, array({nulls}){values})"
+
+
+def _changed_keys(before: DataFrame, after: DataFrame, ident: RowIdentity,
+                  cols: list[str], after_cols: list[str]) -> DataFrame:
+    """Keys whose rows differ between the versions, found from (key, row hashes) alone.
+
+    Only the key and two 64-bit hashes per row are shuffled; a key counts as
+    changed when it is missing on one side or its copies or hashes differ.
+    """
+    key = ident.key
+
+    def fingerprint(df: DataFrame, names: list[str], p: str) -> DataFrame:
+        hashed = df.selectExpr(_q(key), f"{_hash_sql(names, 1)} AS {p}h1",
+                               f"{_hash_sql(names, 2)} AS {p}h2")
+        if ident.repeats:
+            return hashed.groupBy(key).agg(F.count(F.lit(1)).alias(f"{p}n"),
+                                           F.min(f"{p}h1").alias(f"{p}h1"),
+                                           F.max(f"{p}h1").alias(f"{p}x1"),
+                                           F.min(f"{p}h2").alias(f"{p}h2"))
+        return hashed.selectExpr(_q(key), f"CAST(1 AS BIGINT) AS {p}n", f"{p}h1",
+                                 f"{p}h1 AS {p}x1", f"{p}h2")
+
+    same = ("bn <=> an AND bh1 <=> ah1 AND bx1 <=> ax1 AND bh2 <=> ah2 "
+            "AND bh1 = bx1 AND ah1 = ax1")
+    return (fingerprint(before, cols, "b").join(fingerprint(after, after_cols, "a"), key,
+                                                 "full_outer")
+            .where(f"NOT coalesce({same}, false)").select(key))
+
+
 def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIdentity) -> DataFrame:
     key = ident.key
     insert_key = ident.insert_key or key
     cols = [c for c in before.columns if c != key]
     after_cols = [c for c in after.columns if c != key]
+    # Whole rows are compared only for the keys that changed. The changed ids are
+    # materialised once and counted: up to CHANGED_KEYS_BROADCAST of them are
+    # broadcast, so unchanged rows are only scanned, never shuffled; beyond that
+    # most rows changed and a shuffle join is the cheaper plan anyway.
+    changed = _changed_keys(before, after, ident, cols, after_cols).checkpoint(eager=True)
+    if changed.count() <= CHANGED_KEYS_BROADCAST:
+        changed = F.broadcast(changed)
+    before = before.join(changed, key, "left_semi")
+    after = after.join(changed, key, "left_semi")
 
     def side(df: DataFrame, prefix: str, names: list[str]) -> DataFrame:
         if ident.repeats:
