@@ -68,6 +68,15 @@ OUTPUT = ["table_name", "row_key", "column_name", "change", "old_value", "new_va
 
 # Changed ids (8 bytes each) broadcast for the row comparison: about 40 MB at most.
 CHANGED_KEYS_BROADCAST = 5_000_000
+# Tables smaller than this (by the planner's size estimate) are compared row by row
+# directly; the fingerprint pass pays off only when shuffling whole rows is costly.
+FINGERPRINT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of ``df`` (file sizes for a scan; no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def _hash_sql(names: list[str], seed: int) -> str:
@@ -108,15 +117,16 @@ def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIde
     insert_key = ident.insert_key or key
     cols = [c for c in before.columns if c != key]
     after_cols = [c for c in after.columns if c != key]
-    # Whole rows are compared only for the keys that changed. The changed ids are
-    # materialised once and counted: up to CHANGED_KEYS_BROADCAST of them are
-    # broadcast, so unchanged rows are only scanned, never shuffled; beyond that
-    # most rows changed and a shuffle join is the cheaper plan anyway.
-    changed = _changed_keys(before, after, ident, cols, after_cols).checkpoint(eager=True)
-    if changed.count() <= CHANGED_KEYS_BROADCAST:
-        changed = F.broadcast(changed)
-    before = before.join(changed, key, "left_semi")
-    after = after.join(changed, key, "left_semi")
+    if estimated_bytes(before) >= FINGERPRINT_MIN_BYTES:
+        # Whole rows are compared only for the keys that changed. The changed ids
+        # are materialised once and counted: up to CHANGED_KEYS_BROADCAST of them
+        # are broadcast, so unchanged rows are only scanned, never shuffled; beyond
+        # that most rows changed and a shuffle join is the cheaper plan anyway.
+        changed = _changed_keys(before, after, ident, cols, after_cols).checkpoint(eager=True)
+        if changed.count() <= CHANGED_KEYS_BROADCAST:
+            changed = F.broadcast(changed)
+        before = before.join(changed, key, "left_semi")
+        after = after.join(changed, key, "left_semi")
 
     def side(df: DataFrame, prefix: str, names: list[str]) -> DataFrame:
         if ident.repeats:

@@ -159,3 +159,18 @@ def test_change_list_of_a_bag_table(spark):
     keyed = sorted(tuple(r) for r in change_list(spark, {"links": before["links"].limit(1)},
                                                  after, ident).collect())
     assert ("links", "7", "hid", "insert", None, "8", 1) in keyed
+
+
+def test_fingerprint_diff_equals_direct_diff(spark, monkeypatch):
+    from tablemend.operators import diff
+    before = {"t": spark.createDataFrame([(1, "a", 1), (2, None, 2), (2, None, 2), (3, "c", 3)],
+                                         "id bigint, v string, w bigint")}
+    after = {"t": spark.createDataFrame([(1, "a", 1), (3, None, 3), (4, "d", 4)],
+                                        "id bigint, v string, w bigint")}
+    ident = {"t": RowIdentity(key="id", repeats=True)}
+    direct = sorted(map(tuple, change_list(spark, before, after, ident).collect()))
+    monkeypatch.setattr(diff, "FINGERPRINT_MIN_BYTES", 0)
+    hashed = sorted(map(tuple, change_list(spark, before, after, ident).collect()))
+    assert hashed == direct
+    assert ("t", "2", None, "delete", None, None, 2) in direct
+    assert ("t", "3", "v", "update", "c", None, 1) in direct
