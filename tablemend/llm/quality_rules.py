@@ -18,7 +18,7 @@ FEATURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_
             "n_repeat_words long")
 VERDICTS = ["base_failed", "strict_failed", "host_rate", "kept"]
 #: A host fails too often if, after shrinking, more than this share of its documents fail a rule.
-POOR_HOST = 0.5
+POOR_HOST = 0.1
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -59,7 +59,8 @@ def base_failed() -> Column:
 def strict_failed() -> Column:
     """Unusual word lengths, many symbols, or many repeated lines or words."""
     return F.expr("word_chars < 2.5 * n_words or word_chars > 12 * n_words "
-                  "or 10 * n_symbols > n_words or 10 * n_dup_lines > 3 * n_lines "
+                  "or 10 * n_symbols > n_words "
+                  "or (n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines) "
                   "or 10 * n_repeat_words > 3 * n_words")
 
 
