@@ -14,17 +14,17 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema: str,
-                     prefix: int | None = None) -> DataFrame:
+                     prefix: int | None = None, value: str = "binary") -> DataFrame:
     """Derive columns from texts through a value for each distinct word.
 
     ``resolve(words)`` takes sorted distinct words (bytes without white space) and returns a
-    value (bytes) for each; every word of the corpus is in one call only. Words that agree
-    in their first ``prefix`` bytes are in the same call. ``apply(texts, values)`` takes
+    value (of the SQL type ``value``) for each; every word of the corpus is in one call only.
+    Words that agree in their first ``prefix`` bytes are in the same call. ``apply(texts, values)`` takes
     texts as bytes and a dict of the values of all their words, and returns one sequence for
     each column of ``schema``. The result has ``doc_id`` and these columns, with a row for
     each row of ``docs``; a NULL text counts as empty.
@@ -36,6 +36,8 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
                           F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"))
               .repartition(count, "block"))
 
+    value_list = to_arrow_type(ArrayType(DataType.fromDDL(value)))
+
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, set[bytes]] = defaultdict(set)
         for batch in batches:
@@ -57,17 +59,17 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
         values = dict(zip(distinct, resolve(distinct))) if distinct else {}
         for block, words in asked:
             yield pa.record_batch([pa.array([block], pa.int64()), pa.array([words], pa.binary()),
-                                   pa.array([[values[w] for w in words.split(b"\n")]], pa.list_(pa.binary()))],
+                                   pa.array([[values[w] for w in words.split(b"\n")]], value_list)],
                                   ["block", "words", "found"])
 
     answers = (blocks.mapInArrow(distinct_words, "block long, bucket long, words binary")
                .repartition(count, "bucket")
-               .mapInArrow(resolved, "block long, words binary, found array<binary>"))
+               .mapInArrow(resolved, f"block long, words binary, found array<{value}>"))
     out = StructType.fromDDL(f"doc_id long, {schema}")
     arrow = to_arrow_schema(out)
 
     def applied(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        values: dict[bytes, bytes] = {}
+        values: dict = {}
         for words, found in zip(answers.column("words"), answers.column("found")):
             values.update(zip(words.as_py().split(b"\n"), found.as_py()))
         made, ids = [], texts.column("doc_id").cast(pa.int64())
