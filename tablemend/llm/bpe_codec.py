@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemend.llm.text_arrays import map_texts
 from tablemend.llm.word_blocks import with_word_values
 
 
@@ -50,34 +51,42 @@ def read_definition(path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode every whole text and decode it again.
-
-    ``docs`` has ``doc_id`` (integer) and ``text``. Returns for each row ``doc_id``, ``ids``
-    (little-endian unsigned 32-bit integers, without special tokens around the text) and
-    ``decoded``, the pieces of the ids joined as the tokenizer's own decoder does without a
-    decoding rule: by spaces. Special tokens written out in a text are encoded as such.
-    NULL and empty texts have no ids. Repeated rows and ids are each encoded, and an empty
-    table gives an empty result. The vocabulary has to drop white space.
+    """Encode every whole text: ``doc_id`` and ``ids`` for each row of ``docs``.
+
+    ``docs`` has ``doc_id`` (integer) and ``text``; ``ids`` holds little-endian unsigned 32-bit
+    integers, without special tokens around the text. Special tokens written out in a text are
+    encoded as such. NULL and empty texts have no ids. Repeated rows and ids are each encoded,
+    other columns are ignored, and an empty table gives an empty result. The vocabulary has to
+    drop white space.
     """
-    spark = docs.sparkSession
     # The vocabulary has a fixed size of a few MB.
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+
+    def apply(texts: list[bytes], values: dict[bytes, bytes]) -> list:
+        return [[b"".join(map(values.__getitem__, text.split())) for text in texts]]
+
+    return with_word_values(docs, lambda words: encode_words(definition.value, words), apply, "ids binary")
 
-    def resolve(words: list[bytes]) -> list[bytes]:
-        return encode_words(definition.value, words)
 
-    def apply(texts: list[bytes], values: dict[bytes, bytes]) -> tuple[list, list]:
+def decode_documents(coded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``decoded`` to rows with ``ids``: the piece of each id, joined by spaces.
+
+    That is how a tokenizer without a decoding rule decodes. Each id is looked up in the
+    vocabulary, which has a fixed size. NULL ids count as none.
+    """
+    definition = coded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+
+    def decode(coded: list[bytes]) -> list:
         pieces = _pieces(definition.value)
-        ids = [b"".join(map(values.__getitem__, text.split())) for text in texts]
-        return ids, [" ".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
+        return [[" ".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in coded]]
 
-    return with_word_values(docs, resolve, apply, "ids binary, decoded string")
+    return map_texts(coded, coded.columns, decode, "decoded string", text="ids")
 
 
 def encoded_digests(spark, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number of ids and digests of ids and decoded text for every document of a folder."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    coded = decode_documents(encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path), path)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
