@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablemend.llm.bpe_codec import encode_documents
 from tablemend.llm.text_arrays import text_slices
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 16
 LEAST_SEQUENCE = 256
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "

@@ -29,15 +29,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     A row is never cut, so a longer text makes a run of its own.
     """
     for batch in batches:
-        texts = [value or b"" for value in batch.column(column).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            if i > start and size + len(text) > limit:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        for first in range(0, len(batch), 500):
+            part = batch.slice(first, 500)
+            texts = [value or b"" for value in part.column(column).to_pylist()]
+            start = size = 0
+            for i, text in enumerate(texts):
+                if i > start and size + len(text) > limit:
+                    yield part.slice(start, i - start), texts[start:i]
+                    start, size = i, 0
+                size += len(text)
+            yield part.slice(start), texts[start:]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
