@@ -12,12 +12,22 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 
+def text_blocks(docs: DataFrame, blocks: int, *columns: Column | str) -> DataFrame:
+    """The given columns and ``text`` as bytes, dealt evenly into blocks by row number.
+
+    That way repeated rows and ids don't fall into the same ``block``.
+    """
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).alias("block")
+    return (docs.select(*columns, F.col("text").cast("binary").alias("text"), block)
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block"))
+
+
 def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema: str,
                      prefix: int | None = None, value: str = "binary") -> DataFrame:
     """Derive columns from texts through a value for each distinct word.
@@ -31,10 +41,7 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     """
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Dealing by row number keeps repeated rows and ids from falling into the same block.
-    blocks = (docs.select("doc_id", F.col("text").cast("binary").alias("text"),
-                          F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"))
-              .repartition(count, "block"))
+    blocks = text_blocks(docs, count, "doc_id")
 
     value_list = to_arrow_type(ArrayType(DataType.fromDDL(value)))
 
