@@ -8,7 +8,8 @@ and only where there is something to refine:
 1. Each string belongs to the position of the smallest hash among its q-grams, so equal strings
    belong to equal q-grams at the same distance. Neighbouring strings that share a position form
    a run. Runs fall into buckets by that q-gram.
-2. Runs with equal text are repeated as a whole; runs alone in their bucket are unique.
+2. Where all runs of a bucket have equal text, they are repeated as a whole; a run alone in its
+   bucket is unique.
 3. Only what is left, mostly the edges of repeated passages, is refined by what follows at later
    offsets, until it shows for each single string whether another is equal.
 """
@@ -195,34 +196,29 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: list[str] |
                        F.xxhash64("text", "doc_id").alias("_key"))
 
     runs = docs.select("_text", "_key").mapInArrow(_runs(length), _RUNS)
-    equal = runs.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "low")).alias("one"))
-    buckets = equal.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    known = (equal.join(buckets, "gram", "left").where("n > 1 or kinds > 1")
-             .select("gram", "run", "n", "one", F.col("kinds").isNotNull().alias("mixed"), "kinds"))
-    # Runs with equal text are settled; one of them stands for all where others are still open.
-    runs = (runs.join(known, ["gram", "run"])
-            .withColumn("open", F.col("mixed") & ((F.col("n") == 1) | (F.struct("key", "low") == F.col("one"))))
-            .select("gram", "key", "anchor", "low", "high", "open", (F.col("n") > 1).alias("equal"), "kinds")
-            .checkpoint())
+    buckets = (runs.groupBy("gram").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("open"))
+               .where("n > 1"))
+    # Where all runs of a bucket have equal text, they are settled.
+    runs = runs.join(buckets, "gram").select("gram", "key", "anchor", "low", "high", "open", "n").checkpoint()
 
     texts = docs.repartition(count, "_key")
-    wanted = (runs.where("open").groupBy("key").agg(F.collect_set(F.struct("gram", "anchor", "low", "high", "kinds"))
+    wanted = (runs.where("open").groupBy("key").agg(F.collect_set(F.struct("gram", "anchor", "low", "high", "n"))
                                                     .alias("runs")))
     # The large buckets are known beforehand, so that texts are shuffled once if there are none.
-    large = F.col("kinds") > bucket_runs
-    spans = runs.where("equal").select("key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
+    large = F.col("n") > bucket_runs
+    spans = runs.where("not open").select("key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
 
     def contexts(some: DataFrame) -> DataFrame:
         # All columns go along, so that Spark can use the shuffled texts again for the result.
         return (texts.join(some, texts["_key"] == some["key"]).drop("key")
                 .mapInArrow(_contexts(length), "bucket long, key long, anchor int, low int, high int, context binary"))
 
-    small = wanted.withColumn("runs", F.filter("runs", lambda r: r["kinds"] <= bucket_runs)).where("size(runs) > 0")
+    small = wanted.withColumn("runs", F.filter("runs", lambda r: r["n"] <= bucket_runs)).where("size(runs) > 0")
     spans = spans.unionByName(contexts(small).repartition(count, "bucket").sortWithinPartitions("bucket")
                               .mapInArrow(_compared(length), "key long, start int, end int"))
     if not runs.where(F.col("open") & large).isEmpty():
-        rest = wanted.withColumn("runs", F.filter("runs", lambda r: r["kinds"] > bucket_runs)).where("size(runs) > 0")
-        strings = contexts(rest).mapInArrow(_string_marks(length), "mark long, key long, start int").checkpoint()
+        rest = wanted.withColumn("runs", F.filter("runs", lambda r: r["n"] > bucket_runs)).where("size(runs) > 0")
+        strings = contexts(rest).mapInArrow(_string_marks(length), "mark long, key long, start int")
         twice = strings.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
         spans = spans.unionByName(strings.join(twice, "mark", "left_semi").select(
             "key", "start", (F.col("start") + length).alias("end")))
