@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.llm.language_id import held_out
-from tablemend.llm.text_arrays import combine, mix, word_hashes
+from tablemend.llm.text_arrays import from_planes, mix, to_planes, word_hashes
 from tablemend.llm.word_blocks import text_blocks
 
 #: How many occurrences of a word its probability without history counts for among those with one.
@@ -55,7 +55,7 @@ def _counted(buckets: int):
         counts = (np.bincount(words[learnt], minlength=len(keys))
                   + np.bincount(pairs[learnt], minlength=len(keys))).astype("<u4")
         cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(buckets + 1) << 32) // buckets)
-        parts = [(keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+        parts = [(to_planes(keys[a:b]), to_planes(counts[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.table([pa.array([table.column("block")[0].as_py()] * buckets, pa.int64()),
                          pa.array(range(buckets), pa.int64()), pa.array([k for k, _ in parts], pa.binary()),
                          pa.array([c for _, c in parts], pa.binary())], ["block", "bucket", "keys", "counts"])
@@ -68,43 +68,38 @@ def _summed(batches):
                                                        ("block", "bucket", "keys", "counts")))]
     for bucket in sorted({row[1] for row in asked}):
         rows = [row for row in asked if row[1] == bucket]
-        keys, at = np.unique(np.frombuffer(b"".join(r[2] for r in rows), np.uint64), return_inverse=True)
-        counts = np.bincount(at, np.frombuffer(b"".join(r[3] for r in rows), "<u4"), len(keys)).astype("<i8")
-        is_word = keys & np.uint64(1) == 0
-        known, tokens = int((counts[is_word] > 0).sum()), int(counts[is_word].sum())
-        start = 0
-        for block, _, sent, _ in rows:
-            end = start + len(sent) // 8
+        sent = [from_planes(row[2], "<u8") for row in rows]
+        keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([from_planes(row[3], "<u4") for row in rows]), len(keys)).astype("<i8")
+        of_words = counts[keys & np.uint64(1) == 0]
+        known, tokens, start = int((of_words > 0).sum()), int(of_words.sum()), 0
+        for (block, *_), own in zip(rows, sent):
+            end = start + len(own)
             yield pa.record_batch([pa.array([block], pa.int64()), pa.array([bucket], pa.int64()),
-                                   pa.array([counts[at[start:end]].astype("<u4" if counts.max(initial=0) < 1 << 32
-                                                                          else "<u8").tobytes()], pa.binary()),
-                                   pa.array([end - start], pa.int64()), pa.array([known], pa.int64()),
-                                   pa.array([tokens], pa.int64())],
-                                  ["block", "bucket", "counts", "size", "known", "tokens"])
+                                   pa.array([to_planes(counts[at[start:end]])], pa.binary()),
+                                   pa.array([known], pa.int64()), pa.array([tokens], pa.int64())],
+                                  ["block", "bucket", "counts", "known", "tokens"])
             start, known, tokens = end, 0, 0
 
 
-def _scored(total: int, distinct: int):
+def _scored(table: pa.Table, answers: pa.Table) -> pa.Table:
+    total, distinct = (answers.column("totals")[0][c].as_py() for c in ("tokens", "known"))
     scale = total + ADDED * (distinct + 1)
-
-    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, words, pairs, firsts = _arcs(_texts(table))
-        parts = sorted(zip(*(answers.column(c).to_pylist() for c in ("bucket", "counts", "size"))))
-        counts = np.concatenate([np.frombuffer(c, f"<u{len(c) // n}") if n else np.zeros(0) for _, c, n in parts]
-                                ).astype(np.float64)
-        word = counts[words]
-        alone = (word + ADDED) / scale
-        # A text's first word follows the start, which is as frequent as the end.
-        before = np.concatenate([[0.0], word[:-1]])
-        before[firsts] = word[np.append(firsts[1:], len(word)) - 1]
-        failure = PRIOR / (before + PRIOR)
-        steps = np.log10(counts[pairs] / (before + PRIOR) + failure * alone)
-        sums = [np.add.reduceat(x, firsts) for x in (np.log10(alone), steps, (word > 0).astype(np.int64))]
-        return pa.table([table.column("doc_id").cast(pa.int64()), table.column("held_out"),
-                         pa.array(np.diff([*firsts, len(words)]), pa.int64()), pa.array(sums[2]),
-                         pa.array(np.full(len(firsts), total), pa.int64()), pa.array(sums[0]), pa.array(sums[1])],
-                        ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-    return run
+    _, words, pairs, firsts = _arcs(_texts(table))
+    parts = sorted(zip(*(answers.column(c).to_pylist() for c in ("bucket", "counts"))))
+    counts = np.concatenate([from_planes(c, "<i8") for _, c in parts]).astype(np.float64)
+    word = counts[words]
+    alone = (word + ADDED) / scale
+    # A text's first word follows the start, which is as frequent as the end.
+    before = np.concatenate([[0.0], word[:-1]])
+    before[firsts] = word[np.append(firsts[1:], len(word)) - 1]
+    failure = PRIOR / (before + PRIOR)
+    steps = np.log10(counts[pairs] / (before + PRIOR) + failure * alone)
+    sums = [np.add.reduceat(x, firsts) for x in (np.log10(alone), steps, (word > 0).astype(np.int64))]
+    return pa.table([table.column("doc_id").cast(pa.int64()), table.column("held_out"),
+                     pa.array(np.diff([*firsts, len(words)]), pa.int64()), pa.array(sums[2]),
+                     pa.array(np.full(len(firsts), total), pa.int64()), pa.array(sums[0]), pa.array(sums[1])],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
@@ -122,11 +117,11 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
     blocks = text_blocks(docs, 2 * count, "doc_id", apart.alias("held_out"), (~apart).alias("learn"))
     answers = (blocks.groupBy("block").applyInArrow(_counted(count), "block long, bucket long, keys binary, counts binary")
                .repartition(count, "bucket")
-               .mapInArrow(_summed, "block long, bucket long, counts binary, size long, known long, tokens long")
-               .checkpoint())
-    total, distinct = answers.agg(F.sum("tokens"), F.sum("known")).first()
+               .mapInArrow(_summed, "block long, bucket long, counts binary, known long, tokens long"))
+    totals = answers.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("known").alias("known")))
+    answers = answers.select("block", "bucket", "counts", totals.scalar().alias("totals")).repartition(count, "block")
     return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(_scored(total or 0, distinct or 0), "doc_id long, held_out boolean, n_tokens long, "
+            .applyInArrow(_scored, "doc_id long, held_out boolean, n_tokens long, "
                           "n_known long, train_tokens long, base_score double, score double"))
 
 

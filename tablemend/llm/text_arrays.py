@@ -52,6 +52,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """An array's bytes, all first ones and so on, so that a shuffle compresses sorted or small
+    numbers well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 @lru_cache(maxsize=2)
 def _byte_codes(lower: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
@@ -99,9 +110,19 @@ def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of the texts in order, and each text's first word number."""
-    data, starts, ends, first = word_spans(texts)
-    return SpanHasher(data, lower).spans(starts, ends), first
+    """A hash for each word of the texts in order, and each text's first word number.
+
+    Texts are hashed a few at a time, so that memory follows the words and not the bytes.
+    """
+    hashes, firsts, start, size = [], [np.zeros(1, np.int64)], 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size > SLICE_BYTES or i == len(texts):
+            data, starts, ends, first = word_spans(texts[start:i])
+            hashes.append(SpanHasher(data, lower).spans(starts, ends))
+            firsts.append(first[1:] + firsts[-1][-1])
+            start, size = i, 0
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.concatenate(firsts)
 
 
 def combine(words: np.ndarray, width: int) -> np.ndarray:
