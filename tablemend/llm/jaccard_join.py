@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.llm.components import connected_components
-from tablemend.llm.text_arrays import mix, shingle_sets, text_slices
+from tablemend.llm.text_arrays import from_planes, mix, shingle_sets, text_slices, to_planes
 
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
@@ -43,9 +43,12 @@ def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while starts[-1] < 1 << 40:
         starts.append(max(starts[-1] + 1, starts[-1] * 5 // 4))
         differ = 2 * (starts[-1] - 1) * (100 - percent) // (100 + percent)
-        empty = (differ + 1) * math.exp(-starts[-2] / (differ + 1)) if differ else 0.0
-        spare.append(math.ceil(empty + 2 * math.sqrt(empty)) if differ else 0)
-        parts.append(differ + 1 + spare[-1])
+        smallest, extra = starts[-2] * percent / 100, 0
+        for _ in range(4 if differ else 0):  # extra parts leave more of them empty
+            empty = (differ + 1 + extra) * math.exp(-smallest / (differ + 1 + extra))
+            extra = math.ceil(empty + 3 * math.sqrt(empty))
+        spare.append(extra)
+        parts.append(differ + 1 + extra)
     return np.array(starts), np.array(parts), np.array(spare)
 
 
@@ -101,7 +104,7 @@ def _signature_buckets(width: int, percent: int, buckets: int):
             bucket = (signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts))
-            rows = [signatures[cuts[b]:cuts[b + 1]].tobytes() + docs[cuts[b]:cuts[b + 1]].tobytes()
+            rows = [to_planes(signatures[cuts[b]:cuts[b + 1]]) + to_planes(docs[cuts[b]:cuts[b + 1]])
                     for b in full]
             return pa.record_batch([pa.array([*full, -1], pa.int32()),
                                     pa.array([*rows, edges.tobytes()], pa.binary())],
@@ -140,8 +143,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _edge_batch(np.frombuffer(packed, np.int64).reshape(-1, 2))
             else:
                 half = len(packed) // 2
-                held.append((np.frombuffer(packed, np.uint64, half // 8),
-                             np.frombuffer(packed, np.int64, half // 8, half)))
+                held.append((from_planes(packed[:half], "<u8"), from_planes(packed[half:], "<i8")))
     if held:
         yield _edge_batch(_chain(*(np.concatenate(x) for x in zip(*held)))[0])
 
