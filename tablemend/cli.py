@@ -41,7 +41,9 @@ def _emit(df, out: str | None) -> None:
     if out:
         df.write.mode("errorifexists").parquet(out)
     else:
-        df.show(n=1000, truncate=80)
+        print("\t".join(df.columns))
+        for row in df.toLocalIterator():
+            print("\t".join("NULL" if value is None else str(value) for value in row))
 
 
 def main(argv: list[str] | None = None) -> None:

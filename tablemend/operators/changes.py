@@ -137,26 +137,23 @@ def align(rows: DataFrame, schema: StructType, defaults: Mapping[str, object] |
     return rows.select(*cols)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], start: Column, column: str,
-                few: bool = False) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], start: Column, column: str) -> DataFrame:
     """Add ``column`` = ``start`` + 1, 2, ... following ``order`` (which must be a key).
 
-    With ``few`` (inputs bounded by a caller-supplied list, such as seeded rows)
-    one small window numbers the rows. Otherwise rows are range-partitioned and
-    sorted on ``order``; each partition numbers its rows locally and adds the row
-    counts of the partitions before it, so no single task sees all rows.
+    Rows are range-partitioned and sorted on ``order``; each partition numbers its rows
+    locally and adds the row counts of the partitions before it, so no single task sees
+    all rows. The local numbers are checkpointed, because the counts only fit the
+    partitions that they were taken from, and sampled ranges can differ in a second run.
     ``start`` is a scalar Column (for example a scalar subquery).
     """
-    if few:
-        return rows.withColumn(column, start + F.row_number().over(Window.orderBy(*order)))
     ordered = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_part").cast("long"), 33)))
+                           - F.shiftleft(F.col("_part").cast("long"), 33)).checkpoint())
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                             .alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_part")
+    return (ordered.join(F.broadcast(offsets), "_part")  # one row for each partition
             .withColumn(column, start + F.col("_offset") + F.col("_local") + F.lit(1))
             .drop("_part", "_local", "_offset"))
 
@@ -167,10 +164,10 @@ def next_id(df: DataFrame, id_col: str) -> Column:
 
 
 def assign_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
-               order: Sequence[str], few: bool = False) -> DataFrame:
+               order: Sequence[str]) -> DataFrame:
     """Give new rows ids above every id of ``existing``, numbered in ``order``."""
     return number_rows(new_rows.drop(id_col) if id_col in new_rows.columns else new_rows,
-                       order, next_id(existing, id_col), id_col, few=few)
+                       order, next_id(existing, id_col), id_col)
 
 
 def _with_marks(base: DataFrame, added: DataFrame, mark: str | None) -> DataFrame:
@@ -199,7 +196,7 @@ def insert_missing(df: DataFrame, rows: DataFrame, on, defaults: Mapping[str, ob
     present = df.select(*on).join(rows.select(*on).distinct(), on, "left_semi")
     new = rows.join(present, on, "left_anti")
     if id_col:
-        new = assign_ids(new, df, id_col, list(order or on), few=True)
+        new = assign_ids(new, df, id_col, list(order or on))
     return _with_marks(df, align(new, df.schema, defaults), mark)
 
 
@@ -245,7 +242,7 @@ def update_or_seed(defaults: DataFrame, fields: DataFrame, scope: Column,
     seeds = (scoped.where(F.col("name").isin(list(names)) & ~in_scope.exists())
              .select(F.col("_fid").alias("field_id"), values.alias(value_col)))
     # Seeds are bounded by the scope fields named in ``names``.
-    seeds = assign_ids(seeds, defaults, id_col, ["field_id"], few=True)
+    seeds = assign_ids(seeds, defaults, id_col, ["field_id"])
     seeds = align(seeds, defaults.schema)
     if mark:
         seeds = seeds.withColumn(mark, F.lit(True))

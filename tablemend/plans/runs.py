@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablemend.operators.diff import RowIdentity, change_list, change_summary
 from tablemend.plans import erp, steps
-from tablemend.plans.snapshots import Tables, read_tables
+from tablemend.plans.snapshots import Tables, read_other_tables, read_tables
 from tablemend.session import new_scratch_path
 from tablemend.sources import fs
 from tablemend.sources.sinks import read_published, write_snapshot
@@ -40,34 +40,35 @@ def publish(spark: SparkSession, tables: Tables, target: str | None, prefix: str
     return read_published(spark, target)
 
 
-def _changes_after_publish(spark: SparkSession, before: Tables, after: Tables,
-                           target: str | None, prefix: str, write_all: bool) -> DataFrame:
-    changed = changed_tables(before, after)
-    written = publish(spark, after if write_all else {n: after[n] for n in changed}, target, prefix)
-    final = {n: written.get(n, after[n]) for n in after}
-    return change_list(spark, before, final, IDENTITIES, changed)
+def _changes_after_publish(spark: SparkSession, folder: str, before: Tables, after: Tables,
+                           target: str | None, prefix: str) -> DataFrame:
+    """Publish a whole snapshot, with the tables of ``folder`` that the run doesn't touch, and
+    list the changes."""
+    written = publish(spark, read_other_tables(spark, folder, before) | after, target, prefix)
+    return change_list(spark, before, {n: written[n] for n in after}, IDENTITIES,
+                       changed_tables(before, after))
 
 
 def pre_migration_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the pre phase, publish the changed tables, and list the changes against the input."""
+    """Run the pre phase, publish the new snapshot, and list the changes against the input."""
     before = read_tables(spark, folder, PRE_TABLES)
-    return _changes_after_publish(spark, before, steps.pre_migration(before), target,
-                                  "pre-migration", write_all=False)
+    return _changes_after_publish(spark, folder, before, steps.pre_migration(before), target,
+                                  "pre-migration")
 
 
 def post_migration_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the six post-phase steps, publish the changed tables, and list the changes."""
+    """Run the six post-phase steps, publish the new snapshot, and list the changes."""
     before = read_tables(spark, folder, POST_TABLES)
-    return _changes_after_publish(spark, before, steps.post_migration(before), target,
-                                  "post-migration", write_all=False)
+    return _changes_after_publish(spark, folder, before, steps.post_migration(before), target,
+                                  "post-migration")
 
 
 def migrate_database(spark: SparkSession, folder: str, upgrades: Sequence[steps.Upgrade] = (),
                      target: str | None = None) -> DataFrame:
     """Pre phase, upgrades, post phase; publish every table and list every change."""
     before = read_tables(spark, folder, ALL_TABLES)
-    return _changes_after_publish(spark, before, steps.migrate(before, upgrades), target,
-                                  "migrated", write_all=True)
+    return _changes_after_publish(spark, folder, before, steps.migrate(before, upgrades), target,
+                                  "migrated")
 
 
 def migration_change_summary(spark: SparkSession, folder: str) -> DataFrame:

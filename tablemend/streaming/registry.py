@@ -81,16 +81,16 @@ def streaming_registry_counts(spark: SparkSession, folder: str,
 
 
 DAILY_SCHEMA = "day date, updates bigint"
-# Rows can arrive more than a year late; state is kept far longer than that.
-LATE_ROW_ALLOWANCE = "3650 days"
 
 
 def streaming_daily_registry_updates(spark: SparkSession, folder: str,
                                      paths: StreamPaths | None = None) -> DataFrame:
-    """Registry updates per UTC day of date_update, late rows included however late."""
+    """Registry updates per UTC day of date_update, late rows included however late.
+
+    There is no watermark, which would drop them; the state is one row for each day.
+    """
     paths = paths or StreamPaths.fresh(spark, "daily-updates")
     daily = (stream_table(spark, folder, "ir_model_data").where(F.col("date_update").isNotNull())
-             .withWatermark("date_update", LATE_ROW_ALLOWANCE)
              .groupBy(F.window("date_update", "1 day"))
              .agg(F.count(F.lit(1)).alias("updates"))
              .select(utc_date(F.col("window.start")).alias("day"), "updates"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from fixtures import base_tables, write_snapshot_folder
+from pyspark.sql import functions as F
 
 from tablemend.plans import repairs, runs, steps
 from tablemend.plans.snapshots import read_tables
@@ -170,3 +171,22 @@ def test_pre_phase_twice_equals_once(spark, snap, scratch):
     runs.pre_migration_changes(spark, snap, target=once).collect()
     again = _changes(runs.pre_migration_changes(spark, once, target=f"{scratch}/twice"))
     assert again == []
+
+
+def test_undeclared_tables_and_columns_pass_through_and_phases_chain(spark, sf001, scratch):
+    given = f"{scratch}/given"
+    for name, table in read_tables(spark, sf001, runs.ALL_TABLES).items():
+        if name == "res_users":
+            table = table.withColumn("signature", F.concat(F.lit("s"), F.col("id").cast("string")))
+        table.write.parquet(f"{given}/{name}.parquet")
+    spark.range(5).write.parquet(f"{given}/res_partner.parquet")
+    runs.pre_migration_changes(spark, given, f"{scratch}/pre")
+    runs.post_migration_changes(spark, f"{scratch}/pre", f"{scratch}/post")
+    runs.migrate_database(spark, given, target=f"{scratch}/whole")
+    for folder in ("post", "whole"):
+        users = spark.read.parquet(f"{scratch}/{folder}/res_users.parquet")
+        assert users.where("signature = concat('s', id)").count() == users.count() > 0
+        assert spark.read.parquet(f"{scratch}/{folder}/res_partner.parquet").count() == 5
+    for name in ("ir_ui_view", "ir_module_module", "ir_default"):
+        one, two = (spark.read.parquet(f"{scratch}/{f}/{name}.parquet") for f in ("post", "whole"))
+        assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()

@@ -107,7 +107,7 @@ def test_number_rows_is_dense_and_ordered_across_partitions(spark):
     pairs = sorted((r["key"], r["n"]) for r in out)
     assert [n for _, n in pairs] == list(range(101, 5101))
     few = assign_ids(spark.createDataFrame([(5,), (2,)], "key bigint"),
-                     spark.createDataFrame([(7,)], "id bigint"), "id", ["key"], few=True)
+                     spark.createDataFrame([(7,)], "id bigint"), "id", ["key"])
     assert sorted((r["key"], r["id"]) for r in few.collect()) == [(2, 8), (5, 9)]
 
 
@@ -174,3 +174,16 @@ def test_fingerprint_diff_equals_direct_diff(spark, monkeypatch):
     assert hashed == direct
     assert ("t", "2", None, "delete", None, None, 2) in direct
     assert ("t", "3", "v", "update", "c", None, 1) in direct
+
+
+def test_number_rows_keeps_every_row_of_many_partitions(spark, scratch):
+    wide = F.repeat(F.sha2(F.col("id").cast("string"), 256), 8)
+    spark.range(400_000).select(F.hash("id").alias("key"), "id", wide.alias("pad")).write.parquet(f"{scratch}/wide")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out = number_rows(spark.read.parquet(f"{scratch}/wide"), ["key", "id"], F.lit(100), "n")
+        found = out.agg(F.count("*"), F.countDistinct("id"), F.countDistinct("n"), F.min("n"), F.max("n")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tuple(found) == (400_000, 400_000, 400_000, 101, 400_100)
