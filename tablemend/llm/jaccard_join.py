@@ -165,16 +165,17 @@ def _with_sets(width: int):
 def _links(sets: list[np.ndarray], docs: np.ndarray, percent: int) -> np.ndarray:
     """Edges that connect what links within one region.
 
-    Each document in turn is a pivot: one pass gives its exact intersection with all
-    others. Distances to the first pivots rule out pairs by the triangle inequality,
-    and pairs that are connected already need no look.
+    Each document in turn is a pivot: the lists of documents that have its shingles give its
+    exact intersection with all others. Distances to the first pivots rule out pairs by the
+    triangle inequality, and pairs that are connected already need no look.
     """
     if len(sets) == 1:
         return np.zeros((0, 2), np.int64)
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(codes))])
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    flags = np.zeros(codes.max() + 1, np.int32)
     group = np.arange(len(sets))
     far: list[np.ndarray] = []
     radius = 1 - percent / 100 + 1e-9
@@ -188,14 +189,11 @@ def _links(sets: list[np.ndarray], docs: np.ndarray, percent: int) -> np.ndarray
         if not open_.any():
             continue
         own = codes[starts[i]:starts[i + 1]]
-        flags[own] = 1
-        if len(far) < PIVOTS or open_.sum() * 4 > len(sets):
-            shared = np.add.reduceat(flags[codes], starts[:-1])
-        else:
-            shared = np.zeros(len(sets), np.int64)
-            for j in np.flatnonzero(open_):
-                shared[j] = flags[codes[starts[j]:starts[j + 1]]].sum()
-        flags[own] = 0
+        own = own[lists[own + 1] - lists[own] > 1]
+        lengths = lists[own + 1] - lists[own]
+        at = np.repeat(lists[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owners[at], minlength=len(sets))
+        shared[i] = sizes[i]
         union = sizes + sizes[i] - shared
         if len(far) < PIVOTS:
             far.append(1 - shared / union)

@@ -41,7 +41,7 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     """
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = text_blocks(docs, count, "doc_id")
+    blocks = text_blocks(docs, 2 * count, "doc_id")
 
     value_list = to_arrow_type(ArrayType(DataType.fromDDL(value)))
 
