@@ -176,10 +176,18 @@ def _links(sets: list[np.ndarray], docs: np.ndarray, percent: int) -> np.ndarray
     owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
     lists = np.concatenate([[0], np.cumsum(np.bincount(codes))])
     starts = np.concatenate([[0], np.cumsum(sizes)])
+    flags = np.zeros(len(lists), np.int64)
     group = np.arange(len(sets))
     far: list[np.ndarray] = []
     radius = 1 - percent / 100 + 1e-9
     edges = []
+
+    def holders(some: np.ndarray) -> np.ndarray:
+        """How many of some shingles each document has."""
+        lengths = lists[some + 1] - lists[some]
+        at = np.repeat(lists[some] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(owners[at], minlength=len(sets))
+
     for i in range(len(sets) - 1):
         open_ = (group != group[i]) & (np.maximum(sizes, sizes[i]) * percent
                                        <= np.minimum(sizes, sizes[i]) * 100)
@@ -189,10 +197,19 @@ def _links(sets: list[np.ndarray], docs: np.ndarray, percent: int) -> np.ndarray
         if not open_.any():
             continue
         own = codes[starts[i]:starts[i + 1]]
-        own = own[lists[own + 1] - lists[own] > 1]
         lengths = lists[own + 1] - lists[own]
-        at = np.repeat(lists[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        shared = np.bincount(owners[at], minlength=len(sets))
+        if len(far) == PIVOTS:
+            # A partner lacks so few of the shingles that it has one of any that many and one more.
+            rarest = own[np.argsort(lengths, kind="stable")[:sizes[i] - -(-percent * sizes[i] // 100) + 1]]
+            open_ &= holders(rarest) > 0
+        few = np.flatnonzero(open_) if len(far) == PIVOTS and open_.sum() < 20 else None
+        if few is None:
+            shared = holders(own[lengths > 1])
+        else:
+            flags[own], shared = 1, np.zeros(len(sets), np.int64)
+            for j in few:
+                shared[j] = flags[codes[starts[j]:starts[j + 1]]].sum()
+            flags[own] = 0
         shared[i] = sizes[i]
         union = sizes + sizes[i] - shared
         if len(far) < PIVOTS:
