@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 import json
+import re
+import sys
 from collections.abc import Mapping
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -59,31 +61,52 @@ def _kind(value) -> str:
     return "object"
 
 
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d[\d.eE+-]*|[a-z]+|[^\s"]')
+
+
+def _number(token: str) -> str:
+    """A number's shortest usual form, or its own digits where that would change its value."""
+    if token.lstrip("-").isdigit():
+        return "0" if token == "-0" else token
+    try:
+        short = repr(float(token))
+        return short if Decimal(short) == Decimal(token) else token
+    except ArithmeticError:  # an exponent beyond all limits
+        return token
+
+
+def _respaced(token: str) -> str:
+    if token in ",:":
+        return token + " "
+    if token[0] in "-0123456789":
+        return _number(token)
+    if token[0] != '"':
+        return token
+    text = json.dumps(json.loads(token), ensure_ascii=False)
+    # A lone surrogate can't be written as UTF-8, so it alone stays escaped.
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def inspect_json_text(text: str | None) -> tuple[bool, str, str | None]:
     """(valid, kind, canonical) of one stored value.
 
     Surrounding blanks are trimmed; the rest must be exactly one JSON value
     (RFC 8259: no NaN or Infinity, no single quotes, no trailing text). ``kind``
     is 'missing' for NULL, 'invalid' for anything else that is not JSON, and
-    otherwise the JSON type. ``canonical`` re-encodes a valid value with ', ' and
-    ': ' separators, keys in input order and non-ASCII text kept.
+    otherwise the JSON type. ``canonical`` writes a valid value with ', ' and
+    ': ' separators, keys in input order, non-ASCII text unescaped and numbers
+    of any size in their own digits.
     """
     if text is None:
         return False, "missing", None
     stripped = text.strip()
-    if not stripped:
-        return False, "invalid", None
     try:
-        value = json.loads(stripped, parse_constant=_reject_constant)
+        # Numbers are checked but not converted, which would limit their size.
+        value = json.loads(stripped, parse_constant=_reject_constant, parse_int=lambda _: 0,
+                           parse_float=lambda _: 0)
     except (ValueError, RecursionError):
         return False, "invalid", None
-    canonical = json.dumps(value, ensure_ascii=False)
-    try:
-        canonical.encode("utf-8")
-    except UnicodeEncodeError:
-        # An escaped lone surrogate cannot be written as UTF-8 text; keep it escaped.
-        canonical = json.dumps(value, ensure_ascii=True)
-    return True, _kind(value), canonical
+    return True, _kind(value), "".join(map(_respaced, _TOKEN.findall(stripped)))
 
 
 JSON_INFO = StructType([StructField("valid", BooleanType()), StructField("kind", StringType()),

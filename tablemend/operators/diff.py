@@ -66,91 +66,47 @@ def _entries_sql(entries: list[str]) -> str:
 OUTPUT = ["table_name", "row_key", "column_name", "change", "old_value", "new_value", "rows"]
 
 
-# Changed ids (8 bytes each) broadcast for the row comparison: about 40 MB at most.
-CHANGED_KEYS_BROADCAST = 5_000_000
-# Tables smaller than this (by the planner's size estimate) are compared row by row
-# directly; the fingerprint pass pays off only when shuffling whole rows is costly.
-FINGERPRINT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size estimate of ``df`` (file sizes for a scan; no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def _hash_sql(names: list[str], seed: int) -> str:
+def _hash_sql(names: list[str]) -> str:
     nulls = ", ".join(f"isnull({_q(c)})" for c in names) or "false"
-    values = "".join(f", {_q(c)}" for c in names)
-    return f"xxhash64({seed}, array({nulls}){values})"
-
-
-def _changed_keys(before: DataFrame, after: DataFrame, ident: RowIdentity,
-                  cols: list[str], after_cols: list[str]) -> DataFrame:
-    """Keys whose rows differ between the versions, found from (key, row hashes) alone.
-
-    Only the key and two 64-bit hashes per row are shuffled; a key counts as
-    changed when it is missing on one side or its copies or hashes differ.
-    """
-    key = ident.key
-
-    def fingerprint(df: DataFrame, names: list[str], p: str) -> DataFrame:
-        hashed = df.selectExpr(_q(key), f"{_hash_sql(names, 1)} AS {p}h1",
-                               f"{_hash_sql(names, 2)} AS {p}h2")
-        if ident.repeats:
-            return hashed.groupBy(key).agg(F.count(F.lit(1)).alias(f"{p}n"),
-                                           F.min(f"{p}h1").alias(f"{p}h1"),
-                                           F.max(f"{p}h1").alias(f"{p}x1"),
-                                           F.min(f"{p}h2").alias(f"{p}h2"))
-        return hashed.selectExpr(_q(key), f"CAST(1 AS BIGINT) AS {p}n", f"{p}h1",
-                                 f"{p}h1 AS {p}x1", f"{p}h2")
-
-    same = ("bn <=> an AND bh1 <=> ah1 AND bx1 <=> ax1 AND bh2 <=> ah2 "
-            "AND bh1 = bx1 AND ah1 = ax1")
-    return (fingerprint(before, cols, "b").join(fingerprint(after, after_cols, "a"), key,
-                                                 "full_outer")
-            .where(f"NOT coalesce({same}, false)").select(key))
+    return f"xxhash64(array({nulls}){''.join(f', {_q(c)}' for c in names)})"
 
 
 def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIdentity) -> DataFrame:
+    """Changes between rows with the same key; a row without key is matched by its values."""
     key = ident.key
-    insert_key = ident.insert_key or key
     cols = [c for c in before.columns if c != key]
     after_cols = [c for c in after.columns if c != key]
-    if estimated_bytes(before) >= FINGERPRINT_MIN_BYTES:
-        # Whole rows are compared only for the keys that changed. The changed ids
-        # are materialised once and counted: up to CHANGED_KEYS_BROADCAST of them
-        # are broadcast, so unchanged rows are only scanned, never shuffled; beyond
-        # that most rows changed and a shuffle join is the cheaper plan anyway.
-        changed = _changed_keys(before, after, ident, cols, after_cols).checkpoint(eager=True)
-        if changed.count() <= CHANGED_KEYS_BROADCAST:
-            changed = F.broadcast(changed)
-        before = before.join(changed, key, "left_semi")
-        after = after.join(changed, key, "left_semi")
+    values = _hash_sql([c for c in cols if c in after_cols])
 
     def side(df: DataFrame, prefix: str, names: list[str]) -> DataFrame:
+        # The matched columns are never NULL, so that a plain join finds equal rows.
+        keyed = df.selectExpr(f"coalesce(CAST({_q(key)} AS STRING), '') AS _key",
+                              f"CASE WHEN {_q(key)} IS NULL THEN {values} ELSE 0 END AS _values",
+                              f"{_q(key)} AS {_q(prefix + key)}", "1L AS _one",
+                              *[f"{_q(c)} AS {_q(prefix + c)}" for c in names])
         if ident.repeats:
-            return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
-                                       *[F.any_value(c).alias(f"{prefix}{c}") for c in names])
-        return df.selectExpr(_q(key), f"CAST(1 AS BIGINT) AS {prefix}_n",
-                             *[f"{_q(c)} AS {_q(prefix + c)}" for c in names])
-
-    j = side(before, "b_", cols).join(side(after, "a_", after_cols), key, "full_outer")
-    in_b, in_a = "b__n IS NOT NULL", "a__n IS NOT NULL"
+            return keyed.groupBy("_key", "_values").agg(
+                F.sum("_one").alias(f"{prefix}_n"),
+                *[F.any_value(f"`{prefix}{c}`").alias(prefix + c) for c in [key, *names]])
+        return keyed.withColumnRenamed("_one", f"{prefix}_n")
+
+    j = side(before, "b_", cols).join(side(after, "a_", after_cols), ["_key", "_values"], "full_outer")
+    in_both = "b__n IS NOT NULL AND a__n IS NOT NULL"
+    more = "coalesce(a__n, 0) - coalesce(b__n, 0)"
     entries = []
     for c in cols:
         if c in after_cols:
             old, new = _q("b_" + c), _q("a_" + c)
-            entries.append(f"CASE WHEN {in_b} AND {in_a} AND NOT ({old} <=> {new}) THEN "
+            entries.append(f"CASE WHEN {in_both} AND NOT ({old} <=> {new}) THEN "
                            f"{_entry_sql(c, 'update', old, new, '1')} END")
     for c in after_cols:
-        entries.append(f"CASE WHEN NOT ({in_b}) AND {in_a} THEN "
-                       f"{_entry_sql(c, 'insert', 'NULL', _q('a_' + c), '1')} END")
-    entries.append(f"CASE WHEN {in_b} AND NOT ({in_a}) THEN "
-                   f"{_entry_sql(None, 'delete', 'NULL', 'NULL', 'b__n')} END")
-    insert_key_col = _q(key) if insert_key == key else _q("a_" + insert_key)
-    row_key = (f"CASE WHEN NOT ({in_b}) AND {in_a} THEN CAST({insert_key_col} AS STRING) "
-               f"ELSE CAST({_q(key)} AS STRING) END AS row_key")
+        entries.append(f"CASE WHEN {more} > 0 THEN "
+                       f"{_entry_sql(c, 'insert', 'NULL', _q('a_' + c), more)} END")
+    entries.append(f"CASE WHEN {more} < 0 THEN "
+                   f"{_entry_sql(None, 'delete', 'NULL', 'NULL', f'-({more})')} END")
+    inserted = _q("a_" + (ident.insert_key or key))
+    row_key = (f"CASE WHEN b__n IS NULL THEN CAST({inserted} AS STRING) "
+               f"ELSE CAST({_q('b_' + key)} AS STRING) END AS row_key")
     return (j.selectExpr(row_key, _entries_sql(entries))
             .selectExpr(f"{_s(name)} AS table_name", *OUTPUT[1:]))
 
@@ -213,13 +169,6 @@ def change_list(spark: SparkSession, before: Mapping[str, DataFrame], after: Map
     return out
 
 
-SUMMARY_SCHEMA = StructType([
-    StructField("table_name", StringType()), StructField("inserted", LongType()),
-    StructField("deleted", LongType()), StructField("updated", LongType()),
-    StructField("dropped", StringType()),
-])
-
-
 def change_summary(spark: SparkSession, changes: DataFrame, tables: Iterable[str]) -> DataFrame:
     """Per table: rows inserted, rows deleted (repeats counted), rows updated, and whether dropped."""
     per_row = (changes.groupBy("table_name", "row_key", "change")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,16 @@ class TargetExistsError(RuntimeError):
     """Raised instead of writing over an existing table or folder."""
 
 
-def _reads_from(spark: SparkSession, df: DataFrame, target: str) -> bool:
-    prefix = fs.qualified(spark, target) + "/"
-    return any(f.rstrip("/").startswith(prefix) or f.rstrip("/") + "/" == prefix
-               for f in df.inputFiles())
+def _refuse_used(spark: SparkSession, path: str) -> None:
+    """Refuse a location that exists or lies inside a table's folder.
+
+    Nothing can read from a location that doesn't exist, so the inputs needn't be listed.
+    """
+    if fs.exists(spark, path):
+        raise TargetExistsError(f"{path} already exists")
+    inside = [part for part in path.rstrip("/").split("/")[:-1] if part.endswith(".parquet")]
+    if inside:
+        raise TargetExistsError(f"{path} lies inside the table {inside[0]}")
 
 
 def write_table(df: DataFrame, target, name: str) -> str:
@@ -46,27 +52,21 @@ def write_table(df: DataFrame, target, name: str) -> str:
     if isinstance(target, JdbcSource):
         return write_jdbc(df, target, name)
     path = table_path(target, name)
-    if fs.exists(spark, path) or _reads_from(spark, df, path):
-        raise TargetExistsError(f"{path} already exists")
+    _refuse_used(spark, path)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
-                   reads: Iterable[DataFrame] = ()) -> str:
+def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> str:
     """Write every table of a snapshot into the new folder ``target``, all or nothing.
 
     Tables go to a staging folder beside the target; the folder is published
     under its final name only after the last table and the manifest are written,
-    so readers never see half a snapshot. An existing target, or one that the
-    tables are read from, is refused before anything is written.
+    so readers never see half a snapshot. An existing target, or one inside a table's
+    folder, is refused before anything is written.
     """
     target = target.rstrip("/")
-    if fs.exists(spark, target):
-        raise TargetExistsError(f"{target} already exists")
-    for df in list(tables.values()) + list(reads):
-        if _reads_from(spark, df, target):
-            raise TargetExistsError(f"{target} is read by the tables being written")
+    _refuse_used(spark, target)
     staging = f"{target}._staging-{uuid.uuid4().hex}"
     try:
         for name, df in tables.items():

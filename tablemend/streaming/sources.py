@@ -16,11 +16,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in arrival order, with its declared schema.
 
-    A table stored as a folder of part files streams file by file; a table stored
-    as one file is a one-batch stream.
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(erp.SCHEMAS[name])

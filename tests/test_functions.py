@@ -33,6 +33,10 @@ from tablemend.sources.snapshot import table_path
     ("null", (True, "null", "null")),
     ("12", (True, "number", "12")),
     ("1 2", (False, "invalid", None)),
+    ("1e400", (True, "number", "1e400")),
+    ("9" * 5000, (True, "number", "9" * 5000)),
+    ("0.12345678901234567890123", (True, "number", "0.12345678901234567890123")),
+    ('["\\ud800","é","a,b: \\"c"]', (True, "array", '["\\ud800", "é", "a,b: \\"c"]')),
 ])
 def test_inspect_json_text(text, expected):
     assert inspect_json_text(text) == expected
@@ -65,6 +69,24 @@ def python_json(value):
     return True, kind, json.dumps(parsed, ensure_ascii=False)
 
 
+@pytest.mark.parametrize("text, expected", [
+    ('<form><x:a/><field name="b"/></form>', ["b"]),
+    ('<form xmlns="urn:x"><field name="b"/><x:field name="c"/></form>', ["b"]),
+    ("<form><field></form>", None), ("", None), (None, None),
+])
+def test_field_names_take_tags_as_written(text, expected):
+    assert field_names(text) == expected
+
+
+def test_logins_collide_letter_by_letter(spark, scratch):
+    from tablemend.plans import erp, profiles
+    names = [f.name for f in erp.SCHEMAS["res_users"]]
+    logins = ["İda", "ida", "ΟΔΟΣ", "οδοσ", "other"]
+    rows = [tuple({"id": i, "login": login}.get(n) for n in names) for i, login in enumerate(logins)]
+    spark.createDataFrame(rows, erp.SCHEMAS["res_users"]).write.parquet(table_path(scratch, "res_users"))
+    assert {tuple(r["ids"]) for r in profiles.duplicate_user_logins(spark, scratch).collect()} == {(0, 1), (2, 3)}
+
+
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_default_json_jobs_match_python(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)

@@ -161,19 +161,19 @@ def test_change_list_of_a_bag_table(spark):
     assert ("links", "7", "hid", "insert", None, "8", 1) in keyed
 
 
-def test_fingerprint_diff_equals_direct_diff(spark, monkeypatch):
-    from tablemend.operators import diff
-    before = {"t": spark.createDataFrame([(1, "a", 1), (2, None, 2), (2, None, 2), (3, "c", 3)],
-                                         "id bigint, v string, w bigint")}
-    after = {"t": spark.createDataFrame([(1, "a", 1), (3, None, 3), (4, "d", 4)],
-                                        "id bigint, v string, w bigint")}
-    ident = {"t": RowIdentity(key="id", repeats=True)}
-    direct = sorted(map(tuple, change_list(spark, before, after, ident).collect()))
-    monkeypatch.setattr(diff, "FINGERPRINT_MIN_BYTES", 0)
-    hashed = sorted(map(tuple, change_list(spark, before, after, ident).collect()))
-    assert hashed == direct
-    assert ("t", "2", None, "delete", None, None, 2) in direct
-    assert ("t", "3", "v", "update", "c", None, 1) in direct
+def test_diff_counts_copies_and_matches_rows_without_key(spark):
+    schema = "id bigint, v string, w bigint"
+    before = {"t": spark.createDataFrame(
+        [(1, "a", 1), (2, None, 2), (2, None, 2), (3, "c", 3), (5, "e", 5), (5, "e", 5), (None, "n", 6),
+         (None, "m", 7)], schema)}
+    after = {"t": spark.createDataFrame(
+        [(1, "a", 1), (3, None, 3), (4, "d", 4), (5, "e", 5), (None, "n", 6)], schema)}
+    found = change_list(spark, before, after, {"t": RowIdentity(key="id", repeats=True)}).collect()
+    assert {tuple(r) for r in found} == {
+        ("t", "2", None, "delete", None, None, 2), ("t", "3", "v", "update", "c", None, 1),
+        ("t", "4", "v", "insert", None, "d", 1), ("t", "4", "w", "insert", None, "4", 1),
+        ("t", "5", None, "delete", None, None, 1), ("t", None, None, "delete", None, None, 1)}
+    assert len(found) == 6
 
 
 def test_number_rows_keeps_every_row_of_many_partitions(spark, scratch):

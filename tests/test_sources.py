@@ -106,3 +106,17 @@ def test_extract_and_publish_round_trips(spark, sf001, scratch):
     assert all(r["same_rows"] for r in report)
     with pytest.raises(TargetExistsError):
         transfer.publish_snapshot_to_database(spark, sf001, suffix="_round_trip").collect()
+
+
+def test_target_inside_a_table_is_refused(spark, sf001, scratch):
+    table = spark.range(3)
+    table.write.parquet(table_path(scratch, "numbers"))
+    with pytest.raises(TargetExistsError):
+        write_snapshot(spark, {"numbers": table}, f"{table_path(scratch, 'numbers')}/new")
+
+
+def test_printed_source_hides_credentials_of_its_url():
+    from tablemend.sources.jdbc import JdbcSource
+    # These credentials are made up for the test.
+    for url in ("jdbc:postgresql://h/db?user=u&password=hush", "jdbc:oracle://u:hush@h/db"):
+        assert "hush" not in repr(JdbcSource(url))
