@@ -260,6 +260,89 @@ def _nearest_pivots(percent: int):
     return run
 
 
+def _shingles_by_bucket(buckets: int):
+    """Packed shingles by bucket, with the document each is from; one that several documents here
+    have leaves once and without any, and those documents are credited with it at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed():
+            shingles, docs = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(shingles)
+            shingles, docs = shingles[order], docs[order]
+            first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+            again = np.diff([*first, len(shingles)]) > 1
+            credited = docs[np.repeat(again, np.diff([*first, len(shingles)]))]
+            parts = []
+            for some in (first[~again], first[again]):
+                bucket = (shingles[some] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                parts.append((some, np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))))
+            (single, a), (several, b) = parts
+            rows = [(i, to_planes(np.concatenate([shingles[single[a[i]:a[i + 1]]], shingles[several[b[i]:b[i + 1]]]])),
+                     to_planes(docs[single[a[i]:a[i + 1]]])) for i in range(buckets)]
+            ids, counts = np.unique(credited, return_counts=True)
+            rows.append((-1, ids.tobytes(), counts.astype(np.int64).tobytes()))
+            return pa.record_batch([pa.array(x, kind) for x, kind in
+                                    zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                   ["bucket", "keys", "docs"])
+
+        for batch in batches:
+            for doc, shingles in zip(batch.column("doc_id").to_pylist(), batch.column("shingles").to_pylist()):
+                own = np.frombuffer(shingles, np.uint64)
+                if len(own):
+                    held.append((own, np.full(len(own), doc)))
+                    size += len(own)
+                if size > 1_000_000:
+                    yield packed()
+                    held, size = [], 0
+        if held:
+            yield packed()
+    return run
+
+
+def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each document shares with any other, as far as this task knows."""
+    def counted(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(ids, pa.int64()), pa.array(counts, pa.int64())], ["doc_id", "shared"])
+
+    single, several, docs = [], [], []
+    for batch in batches:
+        for bucket, keys, owners in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket < 0:
+                yield counted(np.frombuffer(keys, np.int64), np.frombuffer(owners, np.int64))
+                continue
+            keys, owners = from_planes(keys, "<u8"), from_planes(owners, "<i8")
+            single.append(keys[:len(owners)])
+            several.append(keys[len(owners):])
+            docs.append(owners)
+    if docs:
+        alone = np.concatenate(single)
+        keys, at, number = np.unique(np.concatenate([alone, *several, *several]), return_inverse=True,
+                                     return_counts=True)
+        yield counted(*np.unique(np.concatenate(docs)[number[at[:len(alone)]] > 1], return_counts=True))
+
+
+def _without_loners(cells: DataFrame, sets, percent: int, limit: int) -> DataFrame:
+    """Leave out the documents of large regions that share too few shingles to link with any.
+
+    A document has at least ``percent`` of its shingles in common with each partner, so at least
+    as many occur in other documents too. Texts that only hold a common passage go here, before
+    regions are divided, with one shuffle of their shingles. ``least`` is the size of a document's
+    smallest text.
+    """
+    buckets = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = cells.groupBy("region").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > limit)
+    members = cells.join(large, "region", "left_semi")
+    shared = (sets(members.select("region", "doc_id"))
+              .mapInArrow(_shingles_by_bucket(buckets), "bucket int, keys binary, docs binary")
+              .repartition(buckets, F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(F.col("bucket")))
+              .mapInArrow(_shared_shingles, "doc_id long, shared long")
+              .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    kept = members.join(shared, "doc_id").where(F.col("shared") * 100 >= F.col("least") * percent)
+    return (cells.join(large, "region", "left_anti").unionByName(kept.select(cells.columns))
+            .drop("least").checkpoint())
+
+
 def _divide(cells: DataFrame, sets, percent: int, limit: int) -> DataFrame:
     """Divide regions ``(region, doc_id, n_shingles)`` until each has at most ``limit`` shingles.
 
@@ -338,14 +421,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
                    .withColumn(end, F.coalesce("first", end)).drop("first"))
     cells = (connected_components(chained.where("a <> b").distinct())
              .select(F.col("component").alias("region"), F.col("node").alias("doc_id")))
-    sized = profiles.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sized = profiles.where("n_shingles > 0").groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("least"))
     cells = cells.join(sized, "doc_id").checkpoint()
 
     def sets(members: DataFrame) -> DataFrame:
         return (docs.join(members, "doc_id").select("region", "doc_id", "text")
                 .mapInArrow(_with_sets(width), "region long, doc_id long, shingles binary"))
 
-    cells = _divide(cells, sets, percent, region_shingles)
+    cells = _divide(_without_loners(cells, sets, percent, region_shingles), sets, percent, region_shingles)
     links = (sets(cells.select("region", "doc_id")).repartition("region")
              .sortWithinPartitions("region").mapInArrow(_regions_joined(percent), "a long, b long"))
     same = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
