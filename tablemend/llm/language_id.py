@@ -142,7 +142,8 @@ def fit_language_models(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> La
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
     draw = F.pmod(F.xxhash64(F.lit("drawn"), "doc_id"), F.lit(1_000_000)) / 1e6
     rate = F.lit(float(sample_bytes)) / F.greatest(F.col("bytes"), F.lit(1))
-    drawn = docs.join(sizes, "lang").where(draw < rate).select(
+    # One row for each language, as many as there are models; so texts needn't be shuffled.
+    drawn = docs.join(F.broadcast(sizes), "lang").where(draw < rate).select(
         "lang", "text", (draw >= 0.75 * F.least(rate, F.lit(1.0))).alias("aside")).checkpoint()
     grams = _gram_counts(drawn.where("not aside")).toPandas()
     if grams.empty:  # so few documents that all of them were put aside
