@@ -123,16 +123,37 @@ def _signature_buckets(width: int, percent: int, buckets: int):
     return run
 
 
+def _forest(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, sorted, and the smallest node that each one reaches."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    label, before = np.arange(len(nodes)), None
+    while before is None or not np.array_equal(label, before):
+        before = label.copy()
+        low = np.minimum(before[a], before[b])
+        for some in (a, b, before[a], before[b]):
+            np.minimum.at(label, some, low)
+        label = label[label]
+    return nodes, nodes[label]
+
+
 def _chain(signatures: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges from documents to the first with the same signature, then one of each signature."""
+    """Chain documents with equal signatures: an edge from each to the first of its chain, then
+    the distinct signatures, each with the first document of the chain it belongs to."""
     order = np.argsort(signatures, kind="stable")
     signatures, docs = signatures[order], docs[order]
     new = np.ones(len(docs), bool)
     np.not_equal(signatures[1:], signatures[:-1], out=new[1:])
     lead = docs[new][np.cumsum(new) - 1]
     same = lead != docs
-    edges = np.unique(np.stack([docs[same], lead[same]], 1), axis=0)
-    return edges, signatures[new], docs[new]
+    leads = docs[new]
+    if not same.any():
+        return np.zeros((0, 2), np.int64), signatures[new], leads
+    nodes, roots = _forest(np.unique(np.stack([docs[same], lead[same]], 1), axis=0))
+    at = np.minimum(np.searchsorted(nodes, leads), len(nodes) - 1)
+    leads = np.where(nodes[at] == leads, roots[at], leads)
+    own = nodes != roots
+    return np.stack([nodes[own], roots[own]], 1), signatures[new], leads
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
