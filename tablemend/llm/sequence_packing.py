@@ -1,8 +1,9 @@
 """Packing documents into fixed-length training sequences next to related ones.
 
-Documents are packed in shards. Within a shard, an inverted index of token ids finds the
-unused documents that are lexically closest (BM25) to a seed document, and these fill up its
-sequence. A document that doesn't fit is cut, so that no room is lost.
+Related documents of the whole corpus are first brought together in shards. Within a shard, an
+inverted index of words finds the unused documents that are lexically closest (BM25) to a seed
+document, and these fill up its sequence. How rare a word is counts over all documents. A
+document that doesn't fit is cut, so that no room is lost.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.bpe_codec import encode_documents
+from tablemend.llm.bpe_codec import encode_words, read_definition
+from tablemend.llm.likeness import TERMS, related_blocks, word_terms
 from tablemend.llm.text_arrays import text_slices
+from tablemend.llm.word_blocks import with_word_values
 
 SHARD_TOKENS = 1_000_000
+#: Bytes of text for each token, about; shards are dealt before texts are encoded.
+TOKEN_BYTES = 3
 QUERY_TERMS = 16
 LEAST_SEQUENCE = 256
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -27,29 +32,33 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
 
 
 class LexicalIndex:
-    """BM25 over the token ids of a shard's documents, for queries by the rarest terms of one."""
+    """BM25 over the words of a shard's documents, for queries by the rarest words of one.
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    ``documents`` has each one's words as term numbers, and ``idf`` the weights of all terms.
+    """
+
+    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, k1: float = 1.2, b: float = 0.75):
         terms, owners, counts = [], [], []
-        for i, ids in enumerate(documents):
-            own, n = np.unique(ids, return_counts=True)
+        for i, words in enumerate(documents):
+            own, n = np.unique(words, return_counts=True)
             terms.append(own), counts.append(n), owners.append(np.full(len(own), i, np.int32))
-        self._of = terms
+        self._of, self._idf = terms, idf
         term, owner, count = (np.concatenate(x) for x in (terms, owners, counts))
         order = np.argsort(term, kind="stable")
         term, self._owners, count = term[order], owner[order], count[order]
-        self._from = np.searchsorted(term, np.arange(int(term[-1]) + 2))
-        held = np.diff(self._from)
-        self._idf = np.log1p((len(documents) - held + 0.5) / (held + 0.5))
+        self._from = np.searchsorted(term, np.arange(TERMS + 1))
         sizes = np.array([len(x) for x in documents])
-        scale = k1 * (1 - b + b * sizes / sizes.mean())
-        self._weights = self._idf[term] * count * (k1 + 1) / (count + scale[self._owners])
+        scale = k1 * (1 - b + b * sizes / max(sizes.mean(), 1))
+        self._weights = idf[term] * count * (k1 + 1) / (count + scale[self._owners])
 
     def neighbours(self, document: int) -> np.ndarray:
-        """Documents that share rare terms with this one, best first; itself among them."""
+        """Documents that share rare words with this one, best first; itself may be among them."""
         terms = self._of[document]
+        terms = terms[self._from[terms + 1] - self._from[terms] > 1]  # others find nothing
         if len(terms) > QUERY_TERMS:
             terms = terms[np.argpartition(-self._idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
+        if not len(terms):
+            return terms
         spans = [slice(self._from[t], self._from[t + 1]) for t in terms]
         found, at = np.unique(np.concatenate([self._owners[s] for s in spans]), return_inverse=True)
         scores = np.bincount(at, np.concatenate([self._weights[s] for s in spans]))
@@ -65,7 +74,8 @@ def sequence_lengths(tokens: int, width: int) -> list[int]:
     return lengths + [rest] * (rest > 0)
 
 
-def pack_shard(documents: list[np.ndarray], width: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(documents: list[np.ndarray], words: list[np.ndarray], idf: np.ndarray,
+               width: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of pieces ``(document, start, length)`` that hold every token once.
 
     Documents longer than a sequence first fill some of their own. What is left of them and
@@ -79,7 +89,7 @@ def pack_shard(documents: list[np.ndarray], width: int) -> Iterator[list[tuple[i
     open_ = [i for i, ids in enumerate(documents) if starts[i] < len(ids)]
     if not open_:
         return
-    index = LexicalIndex([documents[i][starts[i]:] for i in open_])
+    index = LexicalIndex([words[i] for i in open_], idf)
     unused = dict.fromkeys(range(len(open_)))
     for length in sequence_lengths(sum(len(documents[i]) - starts[i] for i in open_), width):
         pieces, room = [], length
@@ -109,20 +119,30 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, end_
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its place in the sequence).
     Sequences have no gaps; the last few of a shard are shorter, mostly powers of two.
 
-    A shard is what a task gets in a row, up to about ``shard_tokens``, so that encoded texts
-    need no shuffle. Repeated rows and ids are packed each, other columns are ignored, and an empty
+    Related documents share a shard of about ``shard_tokens``, wherever they are in the table.
+    Texts are dealt to shards before they are encoded, so that they are shuffled once. Repeated rows and ids are packed each, other columns are ignored, and an empty
     table gives an empty result.
     """
     end = np.array([end_id], "<u4").tobytes()
+    spark = docs.sparkSession
+    blocks, weights = related_blocks(docs, TOKEN_BYTES * shard_tokens)
+    idf = spark.sparkContext.broadcast(weights)
+    # The vocabulary has a fixed size of a few MB.
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+
+    def encode(texts: list[bytes], values: dict[bytes, bytes]) -> list:
+        terms, first = word_terms(texts)
+        return [[b"".join(map(values.__getitem__, text.split())) for text in texts],
+                [terms[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, names, tokens = [], [], 0
+        held, words, names, tokens, current = [], [], [], 0, None
         sequence = TaskContext.get().partitionId() << 33
 
         def packed() -> pa.RecordBatch:
             nonlocal sequence
             rows = []
-            for pieces in pack_shard(held, width):
+            for pieces in pack_shard(held, words, idf.value, width):
                 offset = 0
                 for i, start, length in pieces:
                     rows.append((names[i], start, length, held[i][start:start + length].tobytes(),
@@ -134,16 +154,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, end_
                                    [c.split()[0] for c in PIECES.split(", ")])
 
         for rows, coded in text_slices(batches, "ids"):
-            held += [np.frombuffer(ids + end, "<u4") for ids in coded]
-            names += rows.column("doc_id").to_pylist()
-            tokens += sum(len(x) for x in held[-len(coded):])
-            if tokens >= shard_tokens:
-                yield packed()
-                held, names, tokens = [], [], 0
+            for ids, doc, block, terms in zip(coded, *(rows.column(c).to_pylist() for c in ("doc_id", "block", "terms"))):
+                # Blocks are about as large as a shard; one that came out far larger is cut.
+                if held and (block != current or tokens >= 2 * shard_tokens):
+                    yield packed()
+                    held, words, names, tokens = [], [], [], 0
+                current = block
+                held.append(np.frombuffer(ids + end, "<u4"))
+                words.append(np.frombuffer(terms, "<u4").astype(np.int64))
+                names.append(doc)
+                tokens += len(held[-1])
         if held:
             yield packed()
 
-    return encode_documents(docs, tokenizer_path).mapInArrow(run, PIECES)
+    coded = with_word_values(docs, lambda found: encode_words(definition.value, found), encode,
+                             "ids binary, terms binary", blocks=blocks)
+    return coded.mapInArrow(run, PIECES)
 
 
 def packed_sequences(spark, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:

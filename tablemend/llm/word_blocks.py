@@ -29,7 +29,8 @@ def text_blocks(docs: DataFrame, blocks: int, *columns: Column | str) -> DataFra
 
 
 def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema: str,
-                     prefix: int | None = None, value: str = "binary") -> DataFrame:
+                     prefix: int | None = None, value: str = "binary",
+                     blocks: DataFrame | None = None) -> DataFrame:
     """Derive columns from texts through a value for each distinct word.
 
     ``resolve(words)`` takes sorted distinct words (bytes without white space) and returns a
@@ -38,10 +39,14 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     texts as bytes and a dict of the values of all their words, and returns one sequence for
     each column of ``schema``. The result has ``doc_id`` and these columns, with a row for
     each row of ``docs``; a NULL text counts as empty.
+
+    Texts are dealt evenly unless ``blocks`` has them already dealt and shuffled, like the result
+    of ``text_blocks``; then ``block`` follows ``doc_id`` in the result.
     """
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = text_blocks(docs, 2 * count, "doc_id")
+    carried = ["doc_id"] if blocks is None else ["doc_id", "block"]
+    blocks = text_blocks(docs, 2 * count, "doc_id") if blocks is None else blocks
 
     value_list = to_arrow_type(ArrayType(DataType.fromDDL(value)))
 
@@ -72,18 +77,18 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     answers = (blocks.mapInArrow(distinct_words, "block long, bucket long, words binary")
                .repartition(count, "bucket")
                .mapInArrow(resolved, f"block long, words binary, found array<{value}>"))
-    out = StructType.fromDDL(f"doc_id long, {schema}")
+    out = StructType.fromDDL(", ".join([*(f"{c} long" for c in carried), schema]))
     arrow = to_arrow_schema(out)
 
     def applied(texts: pa.Table, answers: pa.Table) -> pa.Table:
         values: dict = {}
         for words, found in zip(answers.column("words"), answers.column("found")):
             values.update(zip(words.as_py().split(b"\n"), found.as_py()))
-        made, ids = [], texts.column("doc_id").cast(pa.int64())
-        for start in range(0, len(ids), 500):
+        made, kept = [], [texts.column(c).cast(pa.int64()) for c in carried]
+        for start in range(0, len(texts), 500):
             part = [text or b"" for text in texts.column("text").slice(start, 500).to_pylist()]
-            columns = [pa.array(x, kind) for x, kind in zip(apply(part, values), arrow.types[1:])]
-            made.append(pa.record_batch([ids.slice(start, 500).combine_chunks(), *columns], schema=arrow))
+            columns = [pa.array(x, kind) for x, kind in zip(apply(part, values), arrow.types[len(carried):])]
+            made.append(pa.record_batch([*(c.slice(start, 500).combine_chunks() for c in kept), *columns], schema=arrow))
         return pa.Table.from_batches(made, arrow)
 
     return (blocks.groupBy("block").cogroup(answers.repartition(count, "block").groupBy("block"))

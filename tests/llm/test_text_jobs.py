@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,17 @@ def test_packing_holds_every_token_once_without_gaps(docs, texts, tokenizer_path
     assert lengths == expected
 
 
+def test_related_documents_are_packed_together_from_anywhere(spark, tokenizer_path):
+    # Made-up topics: each has words of its own among common ones, and its documents lie far apart.
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice([f"topic{i % 40}word{rng.randrange(20)}", f"common{rng.randrange(50)}"])
+                         for _ in range(40))) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8).checkpoint()
+    pieces = pack_documents(docs, tokenizer_path, width=1024, shard_tokens=20_000).toPandas()
+    topics = pieces.assign(topic=pieces.doc_id % 40).groupby(["sequence_id", "topic"]).length.sum()
+    assert topics.groupby("sequence_id").max().sum() > 0.8 * topics.sum()
+
+
 def test_scores_match_a_plain_word_pair_model(docs, texts):
     apart = F.coalesce(F.col("doc_id") % 7 == 0, F.lit(True))
     read = [(doc, doc is None or doc % 7 == 0, [*words_of(text), None]) for doc, text in texts]
