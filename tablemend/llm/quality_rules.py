@@ -3,7 +3,8 @@
 Each document is held against a few rules. A host's share of failures says how far its other
 documents can be trusted, but hosts with few documents have unreliable shares, so these are
 drawn towards the average by a beta prior fitted to all hosts. Documents of a host that
-fails often must pass the strict rules too; elsewhere only the base rules decide.
+fails more often than hosts usually do must pass the strict rules too; elsewhere only the base
+rules decide, which no clear junk passes.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from tablemend.llm.text_arrays import WHITESPACE, SpanHasher, combine, map_texts, mix, word_spans
 
 FEATURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
-            "n_repeat_words long")
+            "n_repeat_words long, n_symbol_words long")
 VERDICTS = ["base_failed", "strict_failed", "host_rate", "kept"]
-#: A host fails too often if, after shrinking, more than this share of its documents fail a rule.
-POOR_HOST = 0.1
+#: A host that fails in more than this share of its documents is poor even if most others are too.
+MOSTLY_FAILED = 0.5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -46,14 +47,22 @@ def text_features(texts: list[bytes]) -> list[np.ndarray]:
     for k in range(3):
         repeated[again + k] = True
 
+    symbols = np.concatenate([[0], np.cumsum(_SYMBOL[data], dtype=np.int64)])
+    alone = symbols[ends] - symbols[starts] == ends - starts
+
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
     return [np.diff(first), per_text(_CHARACTER[data], bounds), per_text(_SYMBOL[data], bounds),
-            [len(x) for x in lines], [len(x) - len(set(x)) for x in lines], per_text(repeated, first)]
+            [len(x) for x in lines], [len(x) - len(set(x)) for x in lines], per_text(repeated, first),
+            per_text(alone, first)]
 
 
 def base_failed() -> Column:
-    """Under 50 words, or over half of them in repeated three-word windows."""
-    return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    """Under 50 words, over half of them in repeated three-word windows, or mostly symbols.
+
+    That is more symbols than words, or over a fifth of the words made of symbols alone.
+    """
+    return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words "
+                  "or n_symbols > n_words or 5 * n_symbol_words > n_words")
 
 
 def strict_failed() -> Column:
@@ -65,10 +74,11 @@ def strict_failed() -> Column:
 
 
 def host_rates(features: DataFrame, host: str) -> DataFrame:
-    """``(host, host_rate)``: each host's shrunk share of documents that fail a rule.
+    """``(host, host_rate, poor_host)``: each host's shrunk share of documents that fail a rule.
 
     The beta prior has the mean and the spread of the hosts' own shares, less the spread
-    that chance alone gives to shares of few documents.
+    that chance alone gives to shares of few documents. A host is poor if its share is over a
+    standard deviation of the prior above the mean; where hosts don't differ, none is.
     """
     hosts = (features.where(F.col(host).isNotNull())
              .groupBy(F.col(host).alias("host"))
@@ -82,8 +92,9 @@ def host_rates(features: DataFrame, host: str) -> DataFrame:
     spread = min(max((prior["spread"] or 0.0) - chance * (prior["noise"] or 0.0), 1e-4 * chance),
                  0.5 * chance)
     weight = chance / spread - 1
-    return hosts.select("host", ((F.col("failed") + mean * weight) / (F.col("n") + weight))
-                        .alias("host_rate"))
+    rate = (F.col("failed") + mean * weight) / (F.col("n") + weight)
+    return hosts.select("host", rate.alias("host_rate"),
+                        (rate > min(mean + spread ** 0.5, MOSTLY_FAILED)).alias("poor_host"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", carried: list[str] | None = None) -> DataFrame:
@@ -105,11 +116,11 @@ def judge_documents(docs: DataFrame, host: str = "source", carried: list[str] |
                 .withColumns({"base_failed": base_failed(), "strict_failed": strict_failed()}))
 
     # Texts are measured a second time rather than shuffled or stored with their features.
-    rates = host_rates(features([]), "_host").checkpoint()
+    rates = host_rates(features([]), "_host").withColumnRenamed("poor_host", "_poor").checkpoint()
     judged = features(carried)
-    poor = F.coalesce(F.col("host_rate") > POOR_HOST, F.lit(False))
+    poor = F.coalesce("_poor", F.lit(False))
     return (judged.join(rates, judged["_host"] == rates["host"], "left").drop("_host", rates["host"])
-            .withColumn("kept", ~F.col("base_failed") & ~(poor & F.col("strict_failed"))))
+            .withColumn("kept", ~F.col("base_failed") & ~(poor & F.col("strict_failed"))).drop("_poor"))
 
 
 def host_judged_quality(spark, sf_dir: str) -> DataFrame:

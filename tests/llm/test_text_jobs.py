@@ -156,6 +156,18 @@ def test_documents_of_poor_hosts_are_judged_strictly(spark):
     assert host_rates(judged.limit(0), "source").isEmpty()
 
 
+def test_hosts_are_held_against_each_other_and_junk_fails_on_any(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    noisy = " ".join(f"word{i}#" for i in range(60))
+    # Made-up junk: runs of symbols, and a menu.
+    junk = [" ".join(f"word{i}###" for i in range(60)), " | ".join(f"word{i}" for i in range(60))]
+    rows = [(i, f"host{i % 10}", prose) for i in range(1000)]
+    rows += [(1000 + i, "worse", noisy if i < 6 else prose) for i in range(100)]
+    rows += [(2000, "host0", junk[0]), (2001, "host1", junk[1]), (2002, "host2", noisy)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {*range(1000, 1006), 2000, 2001}
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer_path):
     none = docs.where("doc_id = -5")
     apart = F.lit(False)
