@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemend.llm.text_arrays import map_texts
@@ -21,6 +21,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Bytes of text that a language's model is fitted to at most, about.
 SAMPLE_BYTES = 3_000_000
+#: Documents that each language is fitted to at least, if it has them, and calibrated on at least.
+LEAST_DOCUMENTS = 8
 #: Texts this many standard deviations above the usual cross-entropy are rejected.
 REJECT_DEVIATIONS = 8.0
 _SPACE = 32
@@ -116,7 +118,8 @@ class LanguageModels:
         names, scores, entropies, rejected = [], [], [], []
         for size, row in zip(sizes.tolist(), costs):
             if not size or not self.languages:
-                names.append("und"), scores.append(0.0), entropies.append(None), rejected.append(True)
+                names.append("und"), scores.append(0.0), entropies.append(None)
+                rejected.append(bool(self.languages))
                 continue
             rates = row / size
             best = int(rates.argmin())
@@ -136,18 +139,25 @@ def fit_language_models(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> La
     """Fit a model for each value of ``lang`` to documents with ``doc_id``, ``text`` and ``lang``.
 
     Each language is fitted to about ``sample_bytes`` of text, or all it has: documents are
-    drawn by a hash of ``doc_id``. A quarter of them calibrates the rejection.
+    drawn by a hash. The ``LEAST_DOCUMENTS`` lowest draws of a language are always fitted, long
+    ones by their beginning, so that none is left out. A quarter of the others drawn calibrates the
+    rejection; a language with too few of them rejects nothing.
     """
     docs = docs.where("lang is not null and text is not null")
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    draw = F.pmod(F.xxhash64(F.lit("drawn"), "doc_id"), F.lit(1_000_000)) / 1e6
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("drawn"), "doc_id", "text"), 11) / float(1 << 53)
+    lowest = (docs.select("lang", draw.alias("draw"))
+              .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+              .where(F.col("nth") <= LEAST_DOCUMENTS).groupBy("lang").agg(F.max("draw").alias("lowest")))
     rate = F.lit(float(sample_bytes)) / F.greatest(F.col("bytes"), F.lit(1))
     # One row for each language, as many as there are models; so texts needn't be shuffled.
-    drawn = docs.join(F.broadcast(sizes), "lang").where(draw < rate).select(
-        "lang", "text", (draw >= 0.75 * F.least(rate, F.lit(1.0))).alias("aside")).checkpoint()
+    beginning = F.substring("text", 1, max(1, sample_bytes // LEAST_DOCUMENTS))
+    drawn = (docs.join(F.broadcast(sizes.join(lowest, "lang")), "lang")
+             .where((draw < rate) | (draw <= F.col("lowest")))
+             .select("lang", F.when(draw < rate, F.col("text")).otherwise(beginning).alias("text"),
+                     ((draw >= 0.75 * F.least(rate, F.lit(1.0))) & (draw > F.col("lowest"))).alias("aside"))
+             .checkpoint())
     grams = _gram_counts(drawn.where("not aside")).toPandas()
-    if grams.empty:  # so few documents that all of them were put aside
-        grams = _gram_counts(drawn).toPandas()
     letters = len(np.unique(grams["gram"].to_numpy().astype(np.uint64) & np.uint64(0xFFFF))) + 1
     languages, models = [], []
     for lang, own in grams.groupby("lang"):
@@ -182,7 +192,8 @@ def _calibrated(judged: DataFrame) -> dict[str, tuple[float, float, float]]:
     rows = (right.join(right.groupBy("lang").agg(F.avg("entropy").alias("mean")), "lang")
             .groupBy("lang", "mean").agg(F.regr_intercept(off, 1 / F.col("n_letters")).alias("base"),
                                          F.regr_slope(off, 1 / F.col("n_letters")).alias("short"),
-                                         F.avg(off).alias("all")).collect())
+                                         F.avg(off).alias("all"), F.count("*").alias("n"))
+            .where(F.col("n") >= LEAST_DOCUMENTS).collect())
     return {r["lang"]: (r["mean"], max(r["base"] or 0.0, r["all"], 1e-3), max(r["short"] or 0.0, 5.0))
             for r in rows}
 
@@ -194,6 +205,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, carried: list[str
     share of the best language in the likelihood), ``n_letters`` (word ends included),
     ``entropy`` (bits per letter) and ``rejected``; columns of ``docs`` with these names are
     replaced. Texts that are NULL or have no letter get ``und``, score 0, and are rejected.
+    Without any model all texts get ``und``, and none is rejected.
     Repeated rows are predicted each, ties go to the first language by name, and an empty
     table gives an empty result.
     """

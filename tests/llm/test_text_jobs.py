@@ -145,6 +145,17 @@ def test_languages_of_held_out_texts(spark):
     assert not any(r.rejected for r in found if r.lang)
 
 
+def test_every_language_has_a_model_and_none_rejects_nothing(spark):
+    # Made-up languages with one document each, in letters of their own.
+    rows = [(i, " ".join(chr(0x4E00 + 50 * i + k % 7) * 3 for k in range(400)), f"l{i:02}") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for sample_bytes in (3_000_000, 400):
+        found = identify_language(docs, fit_language_models(docs, sample_bytes)).collect()
+        assert all(r.lang_pred == r.lang and not r.rejected for r in found) and len(found) == 16
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert identify_language(unlabelled, fit_language_models(unlabelled)).where("not rejected").count() == 16
+
+
 def test_documents_of_poor_hosts_are_judged_strictly(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     noisy = " ".join(f"word{i}#" for i in range(60))
