@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,25 @@ def purged_orphans_per_model(spark: SparkSession, folder: str) -> DataFrame:
     return purge_orphans(read_tables(spark, folder, ORPHAN_TABLES))[1]
 
 
+def registry_target_orphans_by_module(spark: SparkSession, folder: str) -> DataFrame:
+    """Per module with orphans: registry rows of models kept in a table, those whose target record
+    is missing, and the models of these."""
+    tables = read_tables(spark, folder)
+    kept = {name.replace("_", "."): table for name, table in tables.items() if "id" in table.columns}
+    # Keys are counted before the join: a module's many rows for one record are one row in it.
+    records = (tables["ir_model_data"].where(F.col("model").isin(list(kept)))
+               .groupBy("module", "model", "res_id").agg(F.count(F.lit(1)).alias("rows")))
+    targets = reduce(DataFrame.unionByName, [
+        table.select(F.lit(model).alias("model"), F.col("id").alias("res_id")).distinct()
+        for model, table in kept.items()]).withColumn("_exists", F.lit(True))
+    orphan = F.col("_exists").isNull()
+    return (records.join(targets, ["model", "res_id"], "left").groupBy("module")
+            .agg(F.sum("rows").alias("checked"),
+                 F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphans"),
+                 F.sort_array(F.collect_set(F.when(orphan, F.col("model")))).alias("models"))
+            .where("orphans > 0"))
+
+
 def records_per_module_model(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows per (module, model), with distinct ids and noupdate rows."""
     return (_registry(spark, folder).groupBy("module", "model")
