@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +49,37 @@ def _changes_after_publish(spark: SparkSession, folder: str, before: Tables, aft
                        changed_tables(before, after))
 
 
-def pre_migration_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the pre phase, publish the new snapshot, and list the changes against the input."""
-    before = read_tables(spark, folder, PRE_TABLES)
-    return _changes_after_publish(spark, folder, before, steps.pre_migration(before), target,
+Reads = Mapping[str, Sequence[str]]
+
+
+def _read_with_readers(spark: SparkSession, folder: str, names: Sequence[str], reads: Reads | None) -> Tables:
+    """The named tables, and saved tables that the pre phase drops together with what they read."""
+    readers = set(steps.tracking_readers(reads))
+    tables = read_tables(spark, folder, names)
+    others = read_other_tables(spark, folder, tables) if readers else {}
+    return tables | {name: table for name, table in others.items() if name in readers}
+
+
+def pre_migration_changes(spark: SparkSession, folder: str, target: str | None = None,
+                          reads: Reads | None = None) -> DataFrame:
+    """Run the pre phase, publish the new snapshot, and list the changes against the input.
+
+    ``reads`` declares saved tables that were made from others, by name. Those made from a table
+    that the phase drops are dropped too.
+    """
+    before = _read_with_readers(spark, folder, PRE_TABLES, reads)
+    return _changes_after_publish(spark, folder, before, steps.pre_migration(before, reads), target,
                                   "pre-migration")
 
 
+def upgrade_changes(spark: SparkSession, folder: str, upgrades: Sequence[steps.Upgrade],
+                    target: str | None = None) -> DataFrame:
+    """Run upgrades in the given order, publish the new snapshot, and list the changes."""
+    before = read_tables(spark, folder, ALL_TABLES)
+    return _changes_after_publish(spark, folder, before, steps.upgrade_modules(before, upgrades), target,
+                                  "upgraded")
+
+
 def post_migration_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run the six post-phase steps, publish the new snapshot, and list the changes."""
     before = read_tables(spark, folder, POST_TABLES)
@@ -64,13 +88,29 @@ def post_migration_changes(spark: SparkSession, folder: str, target: str | None
 
 
 def migrate_database(spark: SparkSession, folder: str, upgrades: Sequence[steps.Upgrade] = (),
-                     target: str | None = None) -> DataFrame:
+                     target: str | None = None, reads: Reads | None = None) -> DataFrame:
     """Pre phase, upgrades, post phase; publish every table and list every change."""
-    before = read_tables(spark, folder, ALL_TABLES)
-    return _changes_after_publish(spark, folder, before, steps.migrate(before, upgrades), target,
+    before = _read_with_readers(spark, folder, ALL_TABLES, reads)
+    return _changes_after_publish(spark, folder, before, steps.migrate(before, upgrades, reads), target,
                                   "migrated")
 
 
+def migrate_in_phases(spark: SparkSession, folder: str, upgrades: Sequence[steps.Upgrade] = (),
+                      target: str | None = None, reads: Reads | None = None) -> DataFrame:
+    """Pre phase, upgrades and post phase as runs of their own, each on the snapshot before it.
+
+    The snapshots ``pre``, ``upgraded`` and ``post`` are written below the new folder ``target``. A phase
+    or upgrade that fails ends the run; the snapshots before it stay, to go on from by hand. Returns
+    the net changes from ``folder`` to the last snapshot.
+    """
+    target = target or new_scratch_path(spark, "phases")
+    pre_migration_changes(spark, folder, f"{target}/pre", reads)
+    upgrade_changes(spark, f"{target}/pre", upgrades, f"{target}/upgraded")
+    post_migration_changes(spark, f"{target}/upgraded", f"{target}/post")
+    return change_list(spark, _read_with_readers(spark, folder, ALL_TABLES, reads),
+                       read_tables(spark, f"{target}/post", ALL_TABLES), IDENTITIES)
+
+
 def migration_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: rows the full migration inserts, deletes and changes, and tables it drops."""
     present = read_tables(spark, folder, erp.SNAPSHOT_TABLES)
@@ -158,6 +198,11 @@ def _read_state(spark: SparkSession, state: dict) -> Tables:
             for name, entry in state["tables"].items()}
 
 
+def _read_whole(spark: SparkSession, folder: str) -> Tables:
+    """Every table of ``folder``, declared or not, with all its columns."""
+    return read_tables(spark, folder, ALL_TABLES) | read_other_tables(spark, folder, ALL_TABLES)
+
+
 def run_resumable(spark: SparkSession, folder: str, run_dir: str,
                   upgrades: Sequence[steps.Upgrade] = (), stop_after: int | None = None) -> Tables:
     """Run the migration step by step, recording each completed step durably.
@@ -172,9 +217,9 @@ def run_resumable(spark: SparkSession, folder: str, run_dir: str,
     latest = _latest_state(spark, run_dir)
     if latest is None:
         done = 0
-        tables = read_tables(spark, folder, ALL_TABLES)
-        state = {"tables": {n: {"path": table_path(folder, n),
-                                "schema": erp.SCHEMAS[n].jsonValue()} for n in tables}}
+        tables = _read_whole(spark, folder)
+        state = {"tables": {n: {"path": table_path(folder, n), "schema": t.schema.jsonValue()}
+                            for n, t in tables.items()}}
     else:
         done, state = latest
         tables = _read_state(spark, state)
@@ -204,17 +249,21 @@ def run_resumable(spark: SparkSession, folder: str, run_dir: str,
 
 
 def resume_migration(spark: SparkSession, folder: str, run_dir: str | None = None,
-                     stop_after: int | None = 5) -> DataFrame:
+                     stop_after: int | None = 5, upgrades: Sequence[steps.Upgrade] = (),
+                     target: str | None = None) -> DataFrame:
     """Finish a migration that may have stopped part-way, and list its net changes.
 
     With a fresh ``run_dir`` the run is first taken to ``stop_after`` steps and
-    then resumed, the same path an interrupted run takes.
+    then resumed, the same path an interrupted run takes. With ``target`` the result is
+    also published there as a snapshot of its own.
     """
     run_dir = run_dir or new_scratch_path(spark, "resumable")
-    before = read_tables(spark, folder, ALL_TABLES)
+    before = _read_whole(spark, folder)
     if stop_after is not None and _latest_state(spark, run_dir) is None:
-        run_resumable(spark, folder, run_dir, stop_after=stop_after)
-    final = run_resumable(spark, folder, run_dir)
+        run_resumable(spark, folder, run_dir, upgrades, stop_after)
+    final = run_resumable(spark, folder, run_dir, upgrades)
+    if target:
+        write_snapshot(spark, final, target)
     state = _latest_state(spark, run_dir)[1]
     changed = [n for n, e in state["tables"].items()
                if n not in before or e["path"] != table_path(folder, n)]

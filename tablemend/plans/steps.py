@@ -8,7 +8,7 @@ which rows it changed, for dry runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from tablemend.operators.changes import (append_links, delete_where, insert_miss
                                          update_by_key, update_matching, update_or_seed)
 from tablemend.operators.lookups import resolve_ids
 from tablemend.plans import erp
+from tablemend.sources.dependents import readers_of
 from tablemend.sources.sinks import retire_tables
 from tablemend.operators.literals import literal_rows
 
@@ -188,9 +189,17 @@ def run_steps(tables: Tables, steps: Sequence[Step]) -> Tables:
     return tables
 
 
-def pre_migration(tables: Tables) -> Tables:
-    """Seed the required modules, then purge the obsolete tracking rows and tables."""
-    return run_steps(tables, PRE_STEPS)
+def tracking_readers(reads: Mapping[str, Sequence[str]] | None) -> list[str]:
+    """Saved tables that were made from a tracking table, directly or not; ``reads`` says from what."""
+    return readers_of(erp.TRACKING_TABLES, reads or {})
+
+
+def pre_migration(tables: Tables, reads: Mapping[str, Sequence[str]] | None = None) -> Tables:
+    """Seed the required modules, then purge the obsolete tracking rows and tables.
+
+    Tables that ``reads`` declares to be made from a tracking table are left out with it.
+    """
+    return retire_tables(run_steps(tables, PRE_STEPS), tracking_readers(reads))[0]
 
 
 def post_migration(tables: Tables) -> Tables:
@@ -206,9 +215,14 @@ def configure_statements(tables: Tables) -> Tables:
 Upgrade = Callable[[Tables], Tables]
 
 
-def migrate(tables: Tables, upgrades: Sequence[Upgrade] = ()) -> Tables:
-    """Pre phase, each caller-supplied upgrade in turn, then the post phase."""
-    tables = pre_migration(tables)
+def upgrade_modules(tables: Tables, upgrades: Sequence[Upgrade]) -> Tables:
+    """Each caller-supplied upgrade in turn, on the result of the one before."""
     for upgrade in upgrades:
         tables = upgrade(tables)
-    return post_migration(tables)
+    return tables
+
+
+def migrate(tables: Tables, upgrades: Sequence[Upgrade] = (),
+            reads: Mapping[str, Sequence[str]] | None = None) -> Tables:
+    """Pre phase, each caller-supplied upgrade in turn, then the post phase."""
+    return post_migration(upgrade_modules(pre_migration(tables, reads), upgrades))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tablemend.sources import fs
+from tablemend.sources.dependents import readers_of, view_reads
 from tablemend.sources.snapshot import CatalogSource, Snapshot, table_path
 from tablemend.operators.literals import literal_rows
 
@@ -102,10 +103,10 @@ def retire_tables(tables: Snapshot, names: Sequence[str]) -> tuple[Snapshot, Dat
     """Leave ``names`` out of a snapshot; a missing name is not an error.
 
     Returns the smaller snapshot and a lazy report ``(table_name, existed,
-    row_count)`` with one row per name (``None`` if ``tables`` is empty).
+    row_count)`` with one row per name (``None`` if there are no tables or names).
     """
     kept = {name: df for name, df in tables.items() if name not in names}
-    if not tables:
+    if not tables or not names:
         return kept, None
     spark = next(iter(tables.values())).sparkSession
     parts = []
@@ -121,22 +122,53 @@ def retire_tables(tables: Snapshot, names: Sequence[str]) -> tuple[Snapshot, Dat
     return kept, report
 
 
-def drop_tables(spark: SparkSession, names: Sequence[str],
-                dependents: Mapping[str, Sequence[str]] | None = None,
+DROPPED_SCHEMA = StructType([StructField("object_name", StringType()), StructField("kind", StringType()),
+                             StructField("existed", BooleanType()), StructField("rows", LongType()),
+                             StructField("dropped", BooleanType())])
+
+
+def _drop(spark: SparkSession, names: Sequence[str], database: str) -> None:
+    """Drop what exists of ``names`` after all views that read it, each before what it reads."""
+    targets = [f"{database}.{name}" for name in names]
+    for name in readers_of(targets, view_reads(spark, database)):
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+    for name in targets:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def drop_tables(spark: SparkSession, names: Sequence[str], dependents: Mapping[str, Sequence[str]] | None = None,
                 database: str | None = None) -> DataFrame:
-    """Drop catalog tables and the views declared to depend on them.
+    """Drop catalog tables and every view of their database that reads one, directly or through others.
 
-    Spark has no ``DROP TABLE ... CASCADE``, so dependent views are named by the
-    caller and dropped first. Returns ``(table_name, existed, row_count)``.
+    Spark's ``DROP TABLE`` leaves such views behind, unreadable. They go first, so that a run that
+    stops half-way leaves none. ``dependents`` may name further views by table, such as views of
+    another database. Returns ``(table_name, existed, row_count)``.
     """
-    source = CatalogSource(database)
+    database = database or spark.catalog.currentDatabase()
     rows = []
     for name in names:
-        qualified = source.qualified(name)
-        existed = bool(spark.catalog.tableExists(qualified))
-        count = spark.table(qualified).count() if existed else None
+        existed = spark.catalog.tableExists(f"{database}.{name}")
+        rows.append((name, existed, spark.table(f"{database}.{name}").count() if existed else None))
         for view in (dependents or {}).get(name, ()):
-            spark.sql(f"DROP VIEW IF EXISTS {source.qualified(view)}")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        rows.append((name, existed, count))
+            spark.sql(f"DROP VIEW IF EXISTS {CatalogSource(database).qualified(view)}")
+    _drop(spark, names, database)
     return literal_rows(spark, rows, DROP_SCHEMA)
+
+
+def drop_and_report(spark: SparkSession, names: Sequence[str], database: str) -> DataFrame:
+    """Drop tables like :func:`drop_tables` and tell what went and what stayed.
+
+    Returns ``(object_name, kind, existed, rows, dropped)`` for every table and view of ``database`` and
+    for names that it lacks, with the rows from before.
+    """
+    def present() -> dict[str, str]:
+        return {table.name: "view" if table.tableType == "VIEW" else "table"
+                for table in spark.catalog.listTables(database) if not table.isTemporary}
+
+    before = present()
+    rows = {name: spark.table(f"{database}.{name}").count() for name in before}
+    _drop(spark, names, database)
+    after = present()
+    return literal_rows(spark, [(name, before.get(name, "table"), name in before, rows.get(name),
+                                 name in before and name not in after)
+                                for name in sorted({*before, *names})], DROPPED_SCHEMA)

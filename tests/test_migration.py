@@ -183,10 +183,53 @@ def test_undeclared_tables_and_columns_pass_through_and_phases_chain(spark, sf00
     runs.pre_migration_changes(spark, given, f"{scratch}/pre")
     runs.post_migration_changes(spark, f"{scratch}/pre", f"{scratch}/post")
     runs.migrate_database(spark, given, target=f"{scratch}/whole")
-    for folder in ("post", "whole"):
+    runs.resume_migration(spark, given, target=f"{scratch}/resumed")
+    for folder in ("post", "whole", "resumed"):
         users = spark.read.parquet(f"{scratch}/{folder}/res_users.parquet")
         assert users.where("signature = concat('s', id)").count() == users.count() > 0
         assert spark.read.parquet(f"{scratch}/{folder}/res_partner.parquet").count() == 5
     for name in ("ir_ui_view", "ir_module_module", "ir_default"):
         one, two = (spark.read.parquet(f"{scratch}/{f}/{name}.parquet") for f in ("post", "whole"))
         assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+
+
+def port_legacy_theme(tables):
+    """Made-up upgrade: one module reaches the new version."""
+    state = F.when(F.col("name") == "legacy_theme", "installed").otherwise(F.col("state"))
+    return tables | {"ir_module_module": tables["ir_module_module"].withColumn("state", state)}
+
+
+def count_ported(tables):
+    """Made-up upgrade that needs the one before it."""
+    if tables["ir_module_module"].where("name = 'legacy_theme' AND state = 'installed'").isEmpty():
+        raise ValueError("legacy_theme is not ported")
+    return tables
+
+
+def test_phases_hand_over_snapshots_and_run_upgrades_in_order(spark, snap, scratch, monkeypatch, capsys):
+    from tablemend import cli
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    upgrades = [f"--upgrade={__name__}:{name}" for name in ("port_legacy_theme", "count_ported")]
+    cli.main(["phases", snap, f"{scratch}/phases", *upgrades])
+    assert "ir_ui_view\t12\tarch_db\tupdate" in capsys.readouterr().out
+    expected = steps.migrate(read_tables(spark, snap), [port_legacy_theme])
+    found = read_tables(spark, f"{scratch}/phases/post")
+    assert found.keys() == expected.keys()
+    for name in found:
+        assert sorted(map(str, found[name].collect())) == sorted(map(str, expected[name].collect())), name
+    with pytest.raises(ValueError, match="not ported"):
+        cli.main(["phases", snap, f"{scratch}/failed", *upgrades[::-1]])
+    assert fs.exists(spark, f"{scratch}/failed/pre") and not fs.exists(spark, f"{scratch}/failed/upgraded")
+
+
+def test_saved_tables_made_from_dropped_ones_are_dropped(spark, scratch):
+    folder = write_snapshot_folder(spark, f"{scratch}/input", base_tables())
+    for name in ("campaigns_by_month", "campaign_report", "user_report"):
+        spark.range(4).write.parquet(f"{folder}/{name}.parquet")
+    changes = _changes(runs.pre_migration_changes(spark, folder, f"{scratch}/pre", {
+        "campaigns_by_month": ["crm_tracking_campaign"], "campaign_report": ["campaigns_by_month"],
+        "user_report": ["res_users"]}))
+    assert [r for r in changes if r[3] == "drop" and r[0].startswith("campaign")] == [
+        ("campaign_report", None, None, "drop", None, None, 4), ("campaigns_by_month", None, None, "drop", None, None, 4)]
+    assert not fs.exists(spark, f"{scratch}/pre/campaign_report.parquet")
+    assert fs.exists(spark, f"{scratch}/pre/user_report.parquet")

@@ -84,14 +84,73 @@ def test_drop_catalog_tables_with_declared_views(spark, scratch):
     assert not spark.catalog.tableExists("tm_old_view")
 
 
-def test_range_reads_lose_and_repeat_nothing(spark):
-    from tablemend.sources.jdbc import range_predicates, read_in_ranges
-    ids = [None, None, -(2 ** 62), 0, 1, 2, 3, 2 ** 62, 7, 7]
-    df = spark.createDataFrame([(i, str(i)) for i in ids], "id bigint, v string")
-    got = read_in_ranges(df, "id", 4).collect()
-    assert sorted(map(str, (r["id"] for r in got))) == sorted(map(str, ids))
-    preds = range_predicates("id", 0, 9, 3)
-    assert preds[0].endswith("OR id IS NULL") and len(preds) == 3
+def test_dropping_a_table_takes_the_views_that_read_it(spark):
+    from tablemend.sources.sinks import drop_and_report
+    spark.sql("CREATE DATABASE tm_views")
+    for name in ("going", "staying"):
+        spark.range(3).write.saveAsTable(f"tm_views.{name}")
+    for name, query in {
+            "direct": "SELECT id FROM tm_views.going", "over_direct": "SELECT * FROM tm_views.direct AS staying",
+            "in_condition": "SELECT * FROM tm_views.staying WHERE id IN (SELECT id FROM tm_views.over_direct)",
+            "in_query": "WITH a AS (SELECT max(id) AS id FROM tm_views.going) SELECT * FROM a",
+            "apart": "SELECT going.id FROM tm_views.staying AS going"}.items():
+        spark.sql(f"CREATE VIEW tm_views.{name} AS {query}")
+    report = {r.object_name: (r.kind, r.existed, r.rows, r.dropped)
+              for r in drop_and_report(spark, ["going", "missing"], "tm_views").collect()}
+    assert report == {
+        "going": ("table", True, 3, True), "missing": ("table", False, None, False),
+        "staying": ("table", True, 3, False), "apart": ("view", True, 3, False),
+        "direct": ("view", True, 3, True), "over_direct": ("view", True, 3, True),
+        "in_condition": ("view", True, 3, True), "in_query": ("view", True, 1, True)}
+    assert spark.table("tm_views.apart").count() == 3
+
+
+def test_views_are_dropped_before_what_they_read():
+    from tablemend.sources.dependents import readers_of
+    reads = {"a": ["t"], "b": ["a"], "c": ["a", "b"], "d": ["u"], "e": ["t", "c"]}
+    order = readers_of(["t"], reads)
+    assert sorted(order) == ["a", "b", "c", "e"]
+    assert all(order.index(reader) < order.index(source)
+               for reader in order for source in reads[reader] if source in order)
+
+
+@pytest.mark.parametrize("keys", [
+    [None, None, -(2 ** 63), 0, 1, 2, 3, 2 ** 63 - 1, 7, 7], [], [None], [5] * 50,
+    [*range(300), *[10 ** 12 + i * 10 ** 9 for i in range(300)]],
+    [*[1] * 400, *range(2, 300), *[300] * 90, *[301] * 91, *range(400, 500)]])
+def test_even_ranges_cover_every_row_once_and_are_even(spark, keys):
+    from tablemend.sources.ranges import count_ranges, even_ranges, read_in_ranges
+    df = spark.createDataFrame([(i, str(i)) for i in keys], "id bigint, v string").repartition(3)
+    ranges = even_ranges(df, "id", 8)
+    if keys:
+        got = read_in_ranges(df, "id", ranges)
+        assert sorted(str(r["id"]) for r in got.collect()) == sorted(map(str, keys))
+        assert sorted(map(str, count_ranges(got, "id", ranges))) == sorted(map(str, ranges))
+    held = [k for k in keys if k is not None]
+    valued = [r for r in ranges if r.first is not None]
+    assert len(valued) <= 8 and len(ranges) == len(valued) + (None in keys)
+    for r in valued:
+        assert r.rows == sum(r.first <= k <= r.last for k in held) and {r.first, r.last} <= set(held)
+        assert r.rows <= 2 * len(held) / 8 or r.first == r.last
+    assert sum(r.rows for r in ranges) == len(keys)
+
+
+def test_database_is_migrated_with_all_its_tables(spark, scratch):
+    from tablemend.plans import transfer
+    from tablemend.sources.snapshot import CatalogSource
+    spark.sql("CREATE DATABASE tm_erp")
+    folder = write_snapshot_folder(spark, f"{scratch}/input", base_tables())
+    for name, table in read_tables(spark, folder).items():
+        table.write.saveAsTable(f"tm_erp.{name}")
+    # a table of another application: without id, with repeated rows
+    spark.sql("SELECT 'a' AS word, double('NaN') AS x UNION ALL SELECT 'a', double('NaN')").write.saveAsTable("tm_erp.words")
+    report = {r.table_name: tuple(r)[1:] for r in
+              transfer.migrate_from_database(spark, CatalogSource("tm_erp"), suffix="_new").collect()}
+    assert report["words"] == (2, 2, True) and report["crm_tracking_medium"] == (1, None, None)
+    assert report["ir_module_module"] == (7, 9, False) and report["ir_model_fields"] == (6, 6, True)
+    assert spark.table("tm_erp.words_new").count() == 2
+    with pytest.raises(TargetExistsError):
+        transfer.migrate_from_database(spark, CatalogSource("tm_erp"), suffix="_new")
 
 
 def test_extract_and_publish_round_trips(spark, sf001, scratch):
