@@ -4,7 +4,7 @@ Each document is held against a few rules. A host's share of failures says how f
 documents can be trusted, but hosts with few documents have unreliable shares, so these are
 drawn towards the average by a beta prior fitted to all hosts. Documents of a host that
 fails more often than hosts usually do must pass the strict rules too; elsewhere only the base
-rules decide, which no clear junk passes.
+rules and those against symbols decide, which no clear junk passes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tablemend.llm.text_arrays import WHITESPACE, SpanHasher, combine, map_texts
 
 FEATURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
             "n_repeat_words long, n_symbol_words long")
-VERDICTS = ["base_failed", "strict_failed", "host_rate", "kept"]
+VERDICTS = ["base_failed", "symbol_junk", "strict_failed", "host_rate", "kept"]
 #: A host that fails in more than this share of its documents is poor even if most others are too.
 MOSTLY_FAILED = 0.5
 
@@ -57,12 +57,13 @@ def text_features(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def base_failed() -> Column:
-    """Under 50 words, over half of them in repeated three-word windows, or mostly symbols.
+    """Under 50 words, or over half of them in repeated three-word windows."""
+    return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
 
-    That is more symbols than words, or over a fifth of the words made of symbols alone.
-    """
-    return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words "
-                  "or n_symbols > n_words or 5 * n_symbol_words > n_words")
+
+def symbol_junk() -> Column:
+    """More symbols than words, or over a fifth of the words made of symbols alone."""
+    return F.expr("n_symbols > n_words or 5 * n_symbol_words > n_words")
 
 
 def strict_failed() -> Column:
@@ -82,7 +83,8 @@ def host_rates(features: DataFrame, host: str) -> DataFrame:
     """
     hosts = (features.where(F.col(host).isNotNull())
              .groupBy(F.col(host).alias("host"))
-             .agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | F.col("strict_failed"))
+             .agg(F.count("*").alias("n"),
+                  F.count_if(F.col("base_failed") | F.col("symbol_junk") | F.col("strict_failed"))
                   .alias("failed")))
     share = F.col("failed") / F.col("n")
     prior = hosts.agg(F.avg(share).alias("mean"), F.var_pop(share).alias("spread"),
@@ -101,9 +103,9 @@ def judge_documents(docs: DataFrame, host: str = "source", carried: list[str] |
     """Measure every whole text and decide which documents to keep.
 
     Returns the ``carried`` columns (all of ``docs`` unless given), the columns of
-    ``FEATURES``, ``base_failed``, ``strict_failed``, ``host_rate`` and ``kept``; columns of
-    ``docs`` with these names are replaced. A NULL text counts as empty and fails. Documents
-    without a host are judged by the base rules alone (``host_rate`` is NULL). Repeated rows
+    ``FEATURES``, ``base_failed``, ``symbol_junk``, ``strict_failed``, ``host_rate`` and ``kept``; columns
+    of ``docs`` with these names are replaced. A NULL text counts as empty and fails. Documents
+    without a host are judged by the base and symbol rules alone (``host_rate`` is NULL). Repeated rows
     are judged and counted one by one. An empty table gives an empty result.
     """
     carried = docs.columns if carried is None else carried
@@ -113,14 +115,16 @@ def judge_documents(docs: DataFrame, host: str = "source", carried: list[str] |
 
     def features(columns: list[str]) -> DataFrame:
         return (map_texts(docs, [*columns, "_host"], text_features, FEATURES)
-                .withColumns({"base_failed": base_failed(), "strict_failed": strict_failed()}))
+                .withColumns({"base_failed": base_failed(), "symbol_junk": symbol_junk(),
+                              "strict_failed": strict_failed()}))
 
     # Texts are measured a second time rather than shuffled or stored with their features.
     rates = host_rates(features([]), "_host").withColumnRenamed("poor_host", "_poor").checkpoint()
     judged = features(carried)
     poor = F.coalesce("_poor", F.lit(False))
     return (judged.join(rates, judged["_host"] == rates["host"], "left").drop("_host", rates["host"])
-            .withColumn("kept", ~F.col("base_failed") & ~(poor & F.col("strict_failed"))).drop("_poor"))
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("symbol_junk")
+                        & ~(poor & F.col("strict_failed"))).drop("_poor"))
 
 
 def host_judged_quality(spark, sf_dir: str) -> DataFrame:
@@ -128,4 +132,4 @@ def host_judged_quality(spark, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return judge_documents(docs, carried=["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "strict_failed", "host_rate")
+        "base_failed", "kept", "symbol_junk", "strict_failed", "host_rate")

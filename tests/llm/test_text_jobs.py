@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -167,6 +168,28 @@ def test_documents_of_poor_hosts_are_judged_strictly(spark):
     assert host_rates(judged.limit(0), "source").isEmpty()
 
 
+def test_quality_features_match_a_plain_count(spark, texts):
+    # Made-up junk beside the shared texts: repeated lines and words, and symbols.
+    junk = ["a b c a b c\n\na b\na b\n a b", "# * | <> " * 30, "one two three " * 40, "x y\r\nx y\r\n z", "é# " * 70]
+    rows = [*[text for _, text in texts], *junk]
+    expected = {}
+    for i, text in enumerate(rows):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        seen = Counter(windows)
+        repeated = len({k + d for k, w in enumerate(windows) if seen[w] > 1 for d in range(3)})
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                       len(lines) - len(set(lines)), repeated, len(words) < 50 or 100 * repeated > 50 * len(words))
+    judged = judge_documents(spark.createDataFrame([(i, "host", t) for i, t in enumerate(rows)],
+                                                   "doc_id long, source string, text string"))
+    found = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
+             for r in judged.collect()}
+    assert found == expected
+    assert not judged.where("kept and base_failed").count()
+
+
 def test_hosts_are_held_against_each_other_and_junk_fails_on_any(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     noisy = " ".join(f"word{i}#" for i in range(60))
