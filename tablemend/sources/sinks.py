@@ -22,7 +22,7 @@ class TargetExistsError(RuntimeError):
     """Raised instead of writing over an existing table or folder."""
 
 
-def _refuse_used(spark: SparkSession, path: str) -> None:
+def refuse_used(spark: SparkSession, path: str) -> None:
     """Refuse a location that exists or lies inside a table's folder.
 
     Nothing can read from a location that doesn't exist, so the inputs needn't be listed.
@@ -53,7 +53,7 @@ def write_table(df: DataFrame, target, name: str) -> str:
     if isinstance(target, JdbcSource):
         return write_jdbc(df, target, name)
     path = table_path(target, name)
-    _refuse_used(spark, path)
+    refuse_used(spark, path)
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -67,7 +67,7 @@ def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     folder, is refused before anything is written.
     """
     target = target.rstrip("/")
-    _refuse_used(spark, target)
+    refuse_used(spark, target)
     staging = f"{target}._staging-{uuid.uuid4().hex}"
     try:
         for name, df in tables.items():
