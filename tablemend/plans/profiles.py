@@ -54,11 +54,15 @@ def trim_blanks(col):
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
+def login_key() -> F.Column:
+    """What is left of a login when case and surrounding blanks are ignored."""
+    # Lower-casing whole strings turns these two letters into others than letter by letter.
+    return F.lower(F.translate(trim_blanks(F.col("login")), "İΣ", "iσ"))
+
+
 def duplicate_user_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Logins that collide once case and surrounding blanks are ignored."""
-    # Lower-casing whole strings turns these two letters into others than letter by letter.
-    users = read_table_of(spark, folder, "res_users").withColumn(
-        "login_key", F.lower(F.translate(trim_blanks(F.col("login")), "İΣ", "iσ")))
+    users = read_table_of(spark, folder, "res_users").withColumn("login_key", login_key())
     clashes = (users.groupBy("login_key").agg(F.count(F.lit(1)).alias("users"))
                .where(F.col("users") >= 2))
     # Ids and logins are gathered only for the colliding keys.

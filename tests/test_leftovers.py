@@ -10,11 +10,13 @@ import datetime as dt
 import pytest
 from fixtures import base_tables, write_snapshot_folder
 from helpers import bag
+from pyspark.sql import functions as F
 
-from tablemend.plans import backups, catch_up, inheritance, runs, uninstall
+from tablemend.plans import (backups, catch_up, inheritance, rehearsal, roll_back, runs, steps,
+                             uninstall, users)
 from tablemend.plans.snapshots import read_tables
 from tablemend.sources import fs
-from tablemend.sources.sinks import TargetExistsError
+from tablemend.sources.sinks import TargetExistsError, write_snapshot
 
 
 def _combined(spark, scratch, views, registry=()):
@@ -125,3 +127,46 @@ def test_catching_up_equals_migrating_anew(spark, scratch):
         assert bag(table.collect()) == bag(caught_up[name].collect()), name
     again = catch_up.catch_up(spark, live, f"{scratch}/caught_up", since, f"{scratch}/again")
     assert again.count() == 0
+
+
+def test_rolling_back_keeps_what_users_changed_since(spark, scratch):
+    before = base_tables()
+    before["ir_model_data"].append(dict(id=13, module="crm", model="crm.tracking.source", name="c_c", res_id=1))
+    backup = write_snapshot_folder(spark, f"{scratch}/backup", before)
+    runs.migrate_database(spark, backup, target=f"{scratch}/migrated")
+    now = read_tables(spark, f"{scratch}/migrated")
+    # users rewrote a blanked view and another one, added a user, deleted one and linked two groups
+    now["ir_ui_view"] = now["ir_ui_view"].withColumn("arch_db", F.when(F.col("id").isin(11, 15), "<p/>").otherwise(F.col("arch_db")))
+    known = now["res_users"]
+    now["res_users"] = known.where("id <> 2").union(known.where("id = 3").withColumn("id", F.lit(9).cast("long")))
+    links = now["res_groups_implied_rel"]
+    now["res_groups_implied_rel"] = links.union(links.limit(1)).union(spark.sql("SELECT 7L, 8L"))
+    present = write_snapshot(spark, now, f"{scratch}/present")
+    outcome = {(r.table_name, r.row_key, r.column_name): (r.outcome, r.value) for r in roll_back.roll_back(
+        spark, backup, f"{scratch}/migrated", present, f"{scratch}/out").collect() if r.change == "update"}
+    assert outcome["ir_ui_view", "11", "arch_db"] == ("kept", "<p/>")
+    assert outcome["ir_ui_view", "12", "arch_db"] == ("undone", "<form/>")
+    assert outcome["res_users", "1", "chatter_position"] == ("undone", "normal")
+
+    given, restored = read_tables(spark, backup), read_tables(spark, f"{scratch}/out")
+    assert given.keys() == restored.keys()
+    for name in given.keys() - {"ir_ui_view", "res_users", "res_groups_implied_rel"}:
+        assert bag(given[name].collect()) == bag(restored[name].collect()), name
+    assert {r.id: r.arch_db for r in restored["ir_ui_view"].collect()} == {
+        i: "<p/>" if i in (11, 15) else "<form/>" for i in range(10, 17)}
+    assert {(r.id, r.chatter_position) for r in restored["res_users"].collect()} == {(1, "normal"), (3, None), (9, None)}
+    assert (7, 8) in [tuple(r) for r in restored["res_groups_implied_rel"].collect()]
+
+
+def test_merging_users_twice_changes_nothing_more(spark, sf001, scratch):
+    assert users.merge_duplicate_users(spark, sf001, f"{scratch}/first").count() > 0
+    assert users.merge_duplicate_users(spark, f"{scratch}/first", f"{scratch}/second").isEmpty()
+
+
+def test_rehearsal_copy_can_be_migrated_and_blanks_the_same_views(spark, sf001, scratch):
+    rehearsal.extract_rehearsal_copy(spark, sf001, target=f"{scratch}/copy")
+    copy, whole = (steps.migrate(read_tables(spark, folder))["ir_ui_view"].select("id", "arch_db")
+                   for folder in (f"{scratch}/copy", sf001))
+    held = copy.select("id")
+    assert 0 < copy.count() < whole.count()
+    assert bag(copy.collect()) == bag(whole.join(held, "id", "left_semi").collect())

@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 from helpers import bag, diff_report, duck_rows, spark_rows
 
-from tablemend.plans import (backups, defaults, groups, inspect, profiles, registry, repairs, runs,
-                             transfer, uninstall, views)
+from tablemend.plans import (backups, defaults, groups, inspect, profiles, registry, rehearsal,
+                             repairs, runs, transfer, uninstall, users, views)
 from tablemend.plans import sql as refsql
 from tablemend.streaming import registry as streaming_registry
 from tablemend.streaming import views as streaming_views
 
-MODULES = [backups, defaults, groups, inspect, profiles, registry, repairs, runs, transfer,
-           uninstall, views, streaming_registry, streaming_views]
+MODULES = [backups, defaults, groups, inspect, profiles, registry, rehearsal, repairs, runs, transfer,
+           uninstall, users, views, streaming_registry, streaming_views]
 APPROXIMATE = {"approx_distinct_targets_per_model"}
 
 
