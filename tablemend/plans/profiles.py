@@ -82,10 +82,13 @@ def leave_type_unit_summary(spark: SparkSession, folder: str) -> DataFrame:
 def uom_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Units of one category that share a name once unit 1 is renamed."""
     units = steps.rename_unit({"uom_uom": read_table_of(spark, folder, "uom_uom")})["uom_uom"]
-    return (units.where(F.col("name").isNotNull())
-            .groupBy("category_id", F.lower(trim_blanks(F.col("name"))).alias("name"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("id")).alias("ids"))
-            .where(F.col("_n") >= 2).drop("_n"))
+    named = (units.where(F.col("name").isNotNull())
+             .select("category_id", F.lower(trim_blanks(F.col("name"))).alias("name"), "id"))
+    shared = named.groupBy("category_id", "name").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(
+        F.col("category_id").alias("_category"), F.col("name").alias("_name"))
+    # Ids are gathered only for the names that are shared.
+    return (named.join(shared, F.expr("name = _name AND category_id <=> _category"), "left_semi")
+            .groupBy("category_id", "name").agg(F.sort_array(F.collect_list("id")).alias("ids")))
 
 
 def uom_reference_units(spark: SparkSession, folder: str) -> DataFrame:

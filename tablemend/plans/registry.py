@@ -110,9 +110,12 @@ ORPHAN_TABLES = ["ir_model_data"] + sorted(set(erp.MODEL_TABLES.values()))
 
 
 def purge_orphan_model_data(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Publish the registry without identifiers whose target record is missing."""
-    kept, _ = purge_orphans(read_tables(spark, folder, ORPHAN_TABLES))
-    return publish(spark, {"ir_model_data": kept}, target, "purged")["ir_model_data"]
+    """Publish the registry without identifiers whose target record is missing, and return it.
+
+    The snapshot's table ``purged_rows`` tells how many rows of each model went.
+    """
+    kept, report = purge_orphans(read_tables(spark, folder, ORPHAN_TABLES))
+    return publish(spark, {"ir_model_data": kept, "purged_rows": report}, target, "purged")["ir_model_data"]
 
 
 def purged_orphans_per_model(spark: SparkSession, folder: str) -> DataFrame:

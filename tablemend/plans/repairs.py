@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemend.plans import erp, steps
+from tablemend.plans import erp, runs, steps
 from tablemend.plans.snapshots import read_tables
 from tablemend.sources.sinks import retire_tables
 
@@ -25,10 +25,17 @@ def seed_pre_install_modules(spark: SparkSession, folder: str) -> DataFrame:
     return steps.seed_modules(read_tables(spark, folder, ["ir_module_module"]))["ir_module_module"]
 
 
-def purge_deprecated_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    """ir_model_data without the rows of the obsolete tracking models."""
-    tables = read_tables(spark, folder, ["ir_model_data"] + erp.TRACKING_TABLES)
-    return steps.drop_tracking_tables(steps.delete_tracking_records(tables))["ir_model_data"]
+def purge_deprecated_tracking(spark: SparkSession, folder: str, target: str | None = None,
+                              reads: runs.Reads | None = None) -> DataFrame:
+    """Publish ir_model_data without the rows of the obsolete tracking models, and return it.
+
+    The new snapshot lacks the tracking tables and those that ``reads`` declares to be made from them.
+    Its table ``retired_tables`` tells which of them there were, and how many rows each had.
+    """
+    tables = runs.read_with_readers(spark, folder, ["ir_model_data"] + erp.TRACKING_TABLES, reads)
+    kept, report = retire_tables(steps.delete_tracking_records(tables),
+                                 [*steps.tracking_readers(reads), *erp.TRACKING_TABLES])
+    return runs.publish(spark, kept | {"retired_tables": report}, target, "purged")["ir_model_data"]
 
 
 def tracking_tables_retired(spark: SparkSession, folder: str) -> DataFrame:

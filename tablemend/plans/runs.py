@@ -52,7 +52,7 @@ def _changes_after_publish(spark: SparkSession, folder: str, before: Tables, aft
 Reads = Mapping[str, Sequence[str]]
 
 
-def _read_with_readers(spark: SparkSession, folder: str, names: Sequence[str], reads: Reads | None) -> Tables:
+def read_with_readers(spark: SparkSession, folder: str, names: Sequence[str], reads: Reads | None) -> Tables:
     """The named tables, and saved tables that the pre phase drops together with what they read."""
     readers = set(steps.tracking_readers(reads))
     tables = read_tables(spark, folder, names)
@@ -67,7 +67,7 @@ def pre_migration_changes(spark: SparkSession, folder: str, target: str | None =
     ``reads`` declares saved tables that were made from others, by name. Those made from a table
     that the phase drops are dropped too.
     """
-    before = _read_with_readers(spark, folder, PRE_TABLES, reads)
+    before = read_with_readers(spark, folder, PRE_TABLES, reads)
     return _changes_after_publish(spark, folder, before, steps.pre_migration(before, reads), target,
                                   "pre-migration")
 
@@ -90,7 +90,7 @@ def post_migration_changes(spark: SparkSession, folder: str, target: str | None
 def migrate_database(spark: SparkSession, folder: str, upgrades: Sequence[steps.Upgrade] = (),
                      target: str | None = None, reads: Reads | None = None) -> DataFrame:
     """Pre phase, upgrades, post phase; publish every table and list every change."""
-    before = _read_with_readers(spark, folder, ALL_TABLES, reads)
+    before = read_with_readers(spark, folder, ALL_TABLES, reads)
     return _changes_after_publish(spark, folder, before, steps.migrate(before, upgrades, reads), target,
                                   "migrated")
 
@@ -107,7 +107,7 @@ def migrate_in_phases(spark: SparkSession, folder: str, upgrades: Sequence[steps
     pre_migration_changes(spark, folder, f"{target}/pre", reads)
     upgrade_changes(spark, f"{target}/pre", upgrades, f"{target}/upgraded")
     post_migration_changes(spark, f"{target}/upgraded", f"{target}/post")
-    return change_list(spark, _read_with_readers(spark, folder, ALL_TABLES, reads),
+    return change_list(spark, read_with_readers(spark, folder, ALL_TABLES, reads),
                        read_tables(spark, f"{target}/post", ALL_TABLES), IDENTITIES)
 
 

@@ -59,6 +59,31 @@ def test_migrate_changes_each_table_as_the_steps_say(spark, snap):
     assert not any(t.startswith("crm_tracking") for t in out)
 
 
+def test_preconditions_answer_for_the_snapshot(spark, snap, scratch):
+    from tablemend.plans import inspect
+    answers = inspect.migration_preconditions(spark, snap).first().asDict()
+    assert answers.pop("statement_defaults_exist") is False and all(answers.values()) and len(answers) == 6
+    tables = base_tables()
+    tables["ir_module_module"] = [dict(id=i, name=name, state=state) for i, (name, state) in enumerate(
+        [("database_cleanup", "installed"), ("base_technical_features", None), ("account_financial_report", "x")])]
+    tables["ir_model_data"] = [dict(id=1, module="account", model=None, name="group_account_invoice")]
+    tables["ir_default"].append(dict(id=2, field_id=5))
+    folder = write_snapshot_folder(spark, f"{scratch}/input", tables)
+    answers = inspect.migration_preconditions(spark, folder).first().asDict()
+    assert answers.pop("statement_defaults_exist") is True and not any(answers.values())
+
+
+def test_purges_store_their_reports(spark, snap, scratch):
+    from tablemend.plans import registry
+    repairs.purge_deprecated_tracking(spark, snap, f"{scratch}/tracking")
+    report = spark.read.parquet(f"{scratch}/tracking/retired_tables.parquet")
+    assert sorted(map(tuple, report.collect())) == [("crm_tracking_campaign", True, 1), ("crm_tracking_medium", True, 1),
+                                                    ("crm_tracking_source", False, None)]
+    assert not fs.exists(spark, f"{scratch}/tracking/crm_tracking_medium.parquet")
+    registry.purge_orphan_model_data(spark, snap, f"{scratch}/orphans")
+    assert spark.read.parquet(f"{scratch}/orphans/purged_rows.parquet").isEmpty()
+
+
 def test_views_are_blanked_before_pending_modules_are_installed(spark, snap):
     tables = read_tables(spark, snap, runs.ALL_TABLES)
     right = {r["id"] for r in steps.blank_views(tables)["ir_ui_view"].collect()
