@@ -35,16 +35,27 @@ def _pieces(definition: str) -> list[str]:
     return [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
 
+def id_type(definition: str) -> str:
+    """The smallest kind of number that holds all ids of a vocabulary."""
+    return "<u2" if load_tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def encode_words(definition: str, words: list[bytes]) -> list[bytes]:
-    """Each word's ids as little-endian unsigned 32-bit integers."""
-    tokenizer, out = load_tokenizer(definition), []
-    for start in range(0, len(words), 20_000):
-        part = [word.decode() for word in words[start:start + 20_000]]
-        out += [np.array(x.ids, "<u4").tobytes()
+    """Each word's ids, as numbers of the vocabulary's ``id_type``."""
+    tokenizer, kind, out = load_tokenizer(definition), id_type(definition), []
+    for start in range(0, len(words), 5_000):
+        part = [word.decode() for word in words[start:start + 5_000]]
+        out += [np.array(x.ids, kind).tobytes()
                 for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
     return out
 
 
+def join_ids(definition: str, text: bytes, values: dict[bytes, bytes]) -> bytes:
+    """A text's ids as little-endian unsigned 32-bit integers, from those of its words."""
+    joined = b"".join(map(values.__getitem__, text.split()))
+    return np.frombuffer(joined, id_type(definition)).astype("<u4").tobytes()
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -63,7 +74,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def apply(texts: list[bytes], values: dict[bytes, bytes]) -> list:
-        return [[b"".join(map(values.__getitem__, text.split())) for text in texts]]
+        return [[join_ids(definition.value, text, values) for text in texts]]
 
     return with_word_values(docs, lambda words: encode_words(definition.value, words), apply, "ids binary")
 

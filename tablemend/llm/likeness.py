@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.llm.text_arrays import map_texts, mix, text_slices, word_hashes
+from tablemend.llm.word_blocks import PACKED, pack_texts, packed_batch
 
 #: Words are numbered by a hash, so that tables of them have a fixed size.
 TERMS = 1 << 18
@@ -142,8 +143,7 @@ def fit_tree(vectors: np.ndarray, sizes: np.ndarray, blocks: int) -> LikenessTre
 def related_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, np.ndarray]:
     """Deal documents into blocks of about ``block_bytes`` of text, related ones together.
 
-    Returns ``doc_id``, ``text`` as bytes and ``block`` for each row, shuffled by block, and the
-    weights of all terms. Texts without words go to any block, and so do copies of one text to the
+    Returns the texts packed by block, and the weights of all terms. Texts without words go to any block, and so do copies of one text to the
     blocks they fill. Only the sizes and bounds of blocks are drawn from a sample, as in a sort.
     """
     spark = docs.sparkSession
@@ -169,9 +169,11 @@ def related_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, np.nda
                 leaf, worded = tree.value.leaves(found), found.any(1)
                 own = tree.value.first[leaf] + (any_ % tree.value.spread[leaf].astype(np.uint64)).astype(np.int64)
                 block = np.where(worded, own, block)
-            yield pa.record_batch([rows.column("doc_id"), rows.column("text"), pa.array(block)],
-                                  ["doc_id", "text", "block"])
+            ids, order = rows.column("doc_id").to_pylist(), np.argsort(block, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []
+            yield packed_batch([pack_texts(int(block[part[0]]), [ids[i] for i in part], [texts[i] for i in part])
+                                for part in parts])
 
     dealt = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), row.alias("row"))
-             .mapInArrow(deal, "doc_id long, text binary, block long"))
-    return dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block"), weights
+             .mapInArrow(deal, PACKED))
+    return dealt, weights

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.bpe_codec import encode_words, read_definition
+from tablemend.llm.bpe_codec import encode_words, join_ids, read_definition
 from tablemend.llm.likeness import TERMS, related_blocks, word_terms
 from tablemend.llm.text_arrays import text_slices
 from tablemend.llm.word_blocks import with_word_values
@@ -120,8 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, end_
     Sequences have no gaps; the last few of a shard are shorter, mostly powers of two.
 
     Related documents share a shard of about ``shard_tokens``, wherever they are in the table.
-    Texts are dealt to shards before they are encoded, so that they are shuffled once. Repeated rows and ids are packed each, other columns are ignored, and an empty
-    table gives an empty result.
+    Texts are dealt to shards before they are encoded, so that they are shuffled once. Repeated rows
+    and ids are packed each, other columns are ignored, and an empty table gives an empty result.
     """
     end = np.array([end_id], "<u4").tobytes()
     spark = docs.sparkSession
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, end_
 
     def encode(texts: list[bytes], values: dict[bytes, bytes]) -> list:
         terms, first = word_terms(texts)
-        return [[b"".join(map(values.__getitem__, text.split())) for text in texts],
+        return [[join_ids(definition.value, text, values) for text in texts],
                 [terms[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
         words = [text.split() for text in texts]
         return [len(x) for x in words], [sum(map(values.__getitem__, x)) for x in words]
 
-    return with_word_values(docs, resolve, apply, "n_words long, n_tokens long", prefix=4, value="long")
+    return with_word_values(docs, resolve, apply, "n_words long, n_tokens long", prefix=4)
 
 
 def document_token_counts(spark, sf_dir: str, model_path: str | None = None) -> DataFrame:
