@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablemend.llm.bpe_codec import decode_documents, encode_documents
 from tablemend.llm.jaccard_join import jaccard_components
 from tablemend.llm.language_id import fit_language_models, identify_language
-from tablemend.llm.lm_scoring import score_texts
+from tablemend.llm.lm_scoring import build_automaton, read_grams, score_texts, walk
 from tablemend.llm.quality_rules import host_rates, judge_documents
 from tablemend.llm.repeated_passages import remove_repeated
 from tablemend.llm.sequence_packing import pack_documents
@@ -95,26 +95,40 @@ def test_related_documents_are_packed_together_from_anywhere(spark, tokenizer_pa
     assert topics.groupby("sequence_id").max().sum() > 0.8 * topics.sum()
 
 
-def test_scores_match_a_plain_word_pair_model(docs, texts):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_match_a_plain_model_of_histories(docs, texts, order):
     apart = F.coalesce(F.col("doc_id") % 7 == 0, F.lit(True))
-    read = [(doc, doc is None or doc % 7 == 0, [*words_of(text), None]) for doc, text in texts]
-    words, pairs = Counter(), Counter()
-    for _, held, tokens in read:
-        if not held:
-            words.update(tokens)
-            pairs.update(zip(["start", *tokens], tokens))
+    read = [(doc, doc is None or doc % 7 == 0, ["start", *words_of(text), None]) for doc, text in texts]
+    counts = Counter(tuple(tokens[i:i + n]) for _, held, tokens in read if not held
+                     for n in range(1, order + 1) for i in range(len(tokens) - n + 1))
+    words = {gram[0]: n for gram, n in counts.items() if len(gram) == 1 and gram != ("start",)}
     total, scale = sum(words.values()), sum(words.values()) + 0.1 * (len(words) + 1)
+
+    def chance(history, word):
+        if not history:
+            return (words.get(word, 0) + 0.1) / scale
+        return (counts[(*history, word)] + 2 * chance(history[1:], word)) / (counts[history] + 2)
+
     expected = []
     for doc, held, tokens in read:
-        alone = [(words[t] + 0.1) / scale for t in tokens]
-        before = [words[None], *(words[t] for t in tokens)]
-        score = sum(math.log10((pairs[h, t] + 2 * p) / (n + 2))
-                    for h, t, p, n in zip(["start", *tokens], tokens, alone, before))
-        expected.append((doc or -1, held, len(tokens), sum(words[t] > 0 for t in tokens), total,
-                         round(sum(map(math.log10, alone)), 5), round(score, 5)))
-    found = [(r[0] or -1, *r[1:5], round(r[5], 5), round(r[6], 5)) for r in score_texts(docs, apart).collect()]
-    assert [x[:5] for x in sorted(found)] == [(x[0] or -1, *x[1:5]) for x in sorted(expected)]
-    assert np.allclose([x[5:] for x in sorted(found)], [x[5:] for x in sorted(expected)], atol=1e-4)
+        score = sum(math.log10(chance(tuple(tokens[max(0, i - order + 1):i]), tokens[i])) for i in range(1, len(tokens)))
+        base = sum(math.log10(chance((), t)) for t in tokens[1:])
+        expected.append((doc or -1, held, len(tokens) - 1, sum(t in words for t in tokens[1:]), total, base, score))
+    found = [(r[0] or -1, *r[1:]) for r in score_texts(docs, apart, order).collect()]
+    assert [x[:5] for x in sorted(found)] == [x[:5] for x in sorted(expected)]
+    assert np.allclose([x[5:] for x in sorted(found)], [x[5:] for x in sorted(expected)], atol=1e-6)
+
+
+def test_a_state_fails_to_shorter_histories_until_the_word_has_an_arc():
+    # Made-up counts: "a b" is known and "b c" too, but "a b c" is not.
+    grams = read_grams([b"a b c"], 3)
+    one, two, three = grams.ending
+    counts = np.zeros(len(grams.keys), np.int64)
+    counts[one], counts[two] = 4, 2
+    automaton = build_automaton(grams, counts, 16, 4)
+    assert np.isnan(automaton.arc[three]).all() and automaton.shorter[two[1]] == one[1]
+    steps = [automaton.arc[two[0]], *(automaton.failure[two[i - 1]] + automaton.arc[two[i]] for i in (1, 2, 3))]
+    assert walk(automaton, grams) == pytest.approx([sum(steps)])
 
 
 def test_token_counts_match_the_best_of_all_segmentations(docs, texts):
