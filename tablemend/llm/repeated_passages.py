@@ -2,16 +2,19 @@
 
 A byte goes if it lies in any string of ``length`` bytes that starts at two places or more.
 Sorting all suffixes of a corpus would show these strings, but moves every byte many times.
-Here, positions are sorted by bucket and refined, as suffix sorters with bucket pointers do,
-and only where there is something to refine:
+Here, positions are sorted into buckets, and only where there is something to refine, buckets are
+refined by the buckets of later positions:
 
 1. Each string belongs to the position of the smallest hash among its q-grams, so equal strings
    belong to equal q-grams at the same distance. Neighbouring strings that share a position form
    a run. Runs fall into buckets by that q-gram.
 2. Where all runs of a bucket have equal text, they are repeated as a whole; a run alone in its
    bucket is unique.
-3. Only what is left, mostly the edges of repeated passages, is refined by what follows at later
-   offsets, until it shows for each single string whether another is equal.
+3. What is left, mostly the edges of repeated passages, goes to tasks by bucket. There, positions
+   are numbered by their first bytes, and then again and again by their own number and that of the
+   position where those bytes end. Each round uses the numbers of the one before and so doubles
+   the bytes that they stand for; positions that are alone with their number leave.
+4. A bucket with too many runs for a task is spread over all tasks by a hash of each whole string.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from pyspark.sql.types import StructType
 from tablemend.llm.text_arrays import SpanHasher, mix, text_slices
 
 LENGTH = 200
-#: Runs of one bucket that are compared in one task at most; larger buckets are refined first.
-BUCKET_RUNS = 50_000
+#: Runs of one bucket that are compared in one task at most; larger buckets are spread over all tasks.
+BUCKET_RUNS = 20_000
 _RUNS = "gram long, run long, key long, anchor int, low int, high int"
 
 
@@ -99,18 +102,43 @@ def _contexts(length: int):
     return run
 
 
-def _strings(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every string of some open runs: its run, its start in the text, and a hash that equals
-    that of all equal strings."""
-    buckets, anchors, lows, highs = (np.array([r[i] for r in rows], np.int64) for i in (0, 2, 3, 4))
-    contexts = [r[5] for r in rows]
+def number_repeated(data: np.ndarray, length: int) -> np.ndarray:
+    """Number every position by the string of ``length`` bytes that starts there.
+
+    Equal strings have equal numbers above 0. Strings that start once and positions too close
+    to the end have 0.
+    """
+    width = min(8, length)
+    count = len(data) - width + 1
+    grams = np.zeros(max(0, count), np.uint64)
+    for k in range(width):
+        grams = grams << np.uint64(8) | data[k:k + len(grams)]
+    numbers, places = np.zeros(len(data), np.int64), np.arange(len(grams))
+    while True:
+        order = np.argsort(grams)
+        ranked = grams[order]
+        new = np.concatenate([[True], ranked[1:] != ranked[:-1], [True]])[-len(ranked) - 1:]
+        shared = ~(new[:-1] & new[1:])
+        numbers[:] = 0
+        numbers[places[order[shared]]] = np.cumsum(new[:-1])[shared]
+        if width == length:
+            return numbers
+        step = min(width, length - width)
+        places = np.flatnonzero(numbers[:-step])
+        places = places[numbers[places + step] > 0]
+        grams = numbers[places] * (len(data) + 1) + numbers[places + step]
+        width += step
+
+
+def _strings(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts of some open runs, and for every string its run, its start in the whole
+    text and its start in the joined texts."""
+    lows, highs = (np.array([r[i] for r in rows], np.int64) for i in (3, 4))
     counts = highs - lows + 1
     row = np.repeat(np.arange(len(rows)), counts)
     step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    begins = np.cumsum([0, *map(len, contexts)])[:-1][row] + step
-    hashes = SpanHasher(np.frombuffer(b"".join(contexts), np.uint8)).spans(begins, begins + length)
-    place = buckets[row].view(np.uint64) + ((lows - anchors)[row] + step).view(np.uint64)
-    return row, lows[row] + step, mix(hashes ^ mix(place))
+    begins = np.cumsum([0, *(len(r[5]) for r in rows)])[:-1][row] + step
+    return np.frombuffer(b"".join(r[5] for r in rows), np.uint8), row, lows[row] + step, begins
 
 
 def _spans(keys, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -121,9 +149,10 @@ def _spans(keys, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
 def _compared(length: int):
     """Spans of the strings that two runs of a bucket share; rows come sorted by bucket."""
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        row, start, marks = _strings(rows, length)
-        _, back, number = np.unique(marks, return_inverse=True, return_counts=True)
-        again = np.flatnonzero(number[back] > 1)
+        data, row, start, begins = _strings(rows, length)
+        # Runs of a text can overlap, so a number can be shared by copies of one string.
+        numbers = number_repeated(data, length)[begins]
+        again = np.flatnonzero((numbers > 0) & (np.bincount(numbers)[numbers] > 1))
         new = np.ones(len(again) + 1, bool)  # where a span of neighbouring strings begins
         new[1:-1] = (np.diff(again) != 1) | (np.diff(row[again]) != 0)
         keys = np.array([r[1] for r in rows], np.int64)
@@ -147,7 +176,8 @@ def _string_marks(length: int):
         for batch in batches:
             for first in range(0, len(batch), 5000):
                 rows = list(zip(*(c.to_pylist() for c in batch.slice(first, 5000).columns)))
-                row, start, marks = _strings(rows, length)
+                data, row, start, begins = _strings(rows, length)
+                marks = SpanHasher(data).spans(begins, begins + length)
                 keys = np.array([r[1] for r in rows], np.int64)[row]
                 yield pa.record_batch([pa.array(marks.view(np.int64)), pa.array(keys),
                                        pa.array(start.astype(np.int32))], ["mark", "key", "start"])

@@ -17,7 +17,7 @@ from tablemend.llm.jaccard_join import jaccard_components
 from tablemend.llm.language_id import fit_language_models, identify_language
 from tablemend.llm.lm_scoring import build_automaton, read_grams, score_texts, walk
 from tablemend.llm.quality_rules import host_rates, judge_documents
-from tablemend.llm.repeated_passages import remove_repeated
+from tablemend.llm.repeated_passages import number_repeated, remove_repeated
 from tablemend.llm.sequence_packing import pack_documents
 from tablemend.llm.unigram_counts import count_pieces, count_tokens, piece_scores
 
@@ -61,6 +61,18 @@ def test_repeated_bytes_match_a_count_of_all_strings(docs, texts, bucket_runs):
     assert found == expected
 
 
+@pytest.mark.parametrize("length", [1, 5, 8, 9, 20, 64, 200])
+def test_positions_are_numbered_by_their_strings(length):
+    rng = random.Random(length)
+    for text in (b"", b"ab" * 150, bytes(rng.choices(b"ab", k=500)), bytes(rng.choices(b"xyz", k=300)) * 2):
+        strings = [text[i:i + length] for i in range(len(text) - length + 1)]
+        found = number_repeated(np.frombuffer(text, np.uint8), length).tolist()
+        seen = Counter(strings)
+        assert [n > 0 for n in found] == [seen[s] > 1 for s in strings] + [False] * (len(text) - len(strings))
+        pairs = {(s, n) for s, n in zip(strings, found) if n}
+        assert len(pairs) == len({s for s, _ in pairs}) == len({n for _, n in pairs})
+
+
 def test_encoding_and_decoding_match_the_tokenizer(docs, texts, tokenizer_path):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
