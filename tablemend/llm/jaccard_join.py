@@ -437,8 +437,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
                .repartition(buckets, F.when(F.col("bucket") < 0, F.xxhash64("packed"))
                             .otherwise(F.col("bucket")))
                .mapInArrow(_chained, "a long, b long").distinct())
+    # An id that also has another text stays, so that this text is compared too.
+    several = (profiles.where("mark is not null").groupBy("doc_id")
+               .agg((F.min(F.xxhash64("mark")) < F.max(F.xxhash64("mark"))).alias("several")).where("several"))
+    replaced = copies.join(several, "doc_id", "left_anti").checkpoint()
     for end in ("a", "b"):
-        chained = (chained.join(copies.select(F.col("doc_id").alias(end), "first"), end, "left")
+        chained = (chained.join(replaced.select(F.col("doc_id").alias(end), "first"), end, "left")
                    .withColumn(end, F.coalesce("first", end)).drop("first"))
     cells = (connected_components(chained.where("a <> b").distinct())
              .select(F.col("component").alias("region"), F.col("node").alias("doc_id")))

@@ -27,7 +27,9 @@ def texts():
         if i % 4 == 0:
             rows.append((10 * i + 2, f"{prose(20)}\n{passage}\n{prose(9)} <|endoftext|>   it's 12"))
     return rows + [(7001, None), (7002, ""), (7003, " \n\t"), (7004, "one"), (7005, "ONE"), (None, "no id"),
-                   (20, rows[0][1]), rows[3], rows[3], (7006, "x" * 900), (7007, prose(4000))]
+                   (20, rows[0][1]), (7008, rows[0][1]), rows[3], rows[3],
+                   # A second text under the id of a copy, and a near copy of another document itself.
+                   (7008, max(t for _, t in rows if len(t) > 700) + " more"), (7006, "x" * 900), (7007, prose(4000))]
 
 
 @pytest.fixture(scope="session")
