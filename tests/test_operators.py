@@ -17,6 +17,7 @@ from tablemend.operators.changes import (append_links, assign_ids, delete_where,
                                          normalize_column, number_rows, remap_values, set_column,
                                          update_by_key, update_from_lookup, update_matching)
 from tablemend.operators.diff import RowIdentity, change_list
+from tablemend.operators.graph import walk_parents
 from tablemend.operators.lookups import keep_matching, missing_keys, resolve_ids
 
 SCHEMA = "id bigint, k string, v string"
@@ -187,3 +188,17 @@ def test_number_rows_keeps_every_row_of_many_partitions(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert tuple(found) == (400_000, 400_000, 400_000, 101, 400_100)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_chains_of_any_length_are_joined_once(spark):
+    views = spark.range(1, 7).selectExpr("id", "nullif(id - 1, 0) AS parent", "id = 2 AS blanked")
+    chains = walk_parents(views, "id", "parent", flag="blanked")
+    assert sorted(map(tuple, chains.where("status = 'hit'").collect())) == [
+        (start, 2, start - 2, "hit") for start in range(3, 7)]
+    kept = views.where("NOT blanked").selectExpr("id AS start")
+    assert plan_of(chains.join(kept, "start", "left_semi")).count("Join") == 1
+    assert "Union" not in plan_of(chains)
