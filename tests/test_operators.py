@@ -6,6 +6,8 @@ same bag of rows as the SQL statement it stands for.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import duckdb
 import pytest
 from helpers import bag
@@ -19,6 +21,7 @@ from tablemend.operators.changes import (append_links, assign_ids, delete_where,
 from tablemend.operators.diff import RowIdentity, change_list
 from tablemend.operators.graph import walk_parents
 from tablemend.operators.lookups import keep_matching, missing_keys, resolve_ids
+from tablemend.operators.similarity import similar_pairs, size_classes
 
 SCHEMA = "id bigint, k string, v string"
 values = st.one_of(st.none(), st.sampled_from(["a", "b", "sided", "Sided", " a", ""]))
@@ -202,3 +205,18 @@ def test_chains_of_any_length_are_joined_once(spark):
     kept = views.where("NOT blanked").selectExpr("id AS start")
     assert plan_of(chains.join(kept, "start", "left_semi")).count("Join") == 1
     assert "Union" not in plan_of(chains)
+
+
+def test_near_equal_sets_meet_and_small_ones_never_do(spark):
+    words = [f"w{i}" for i in range(40)]
+    sets = {1: words[:20], 2: words[1:21], 3: words[:19], 4: words[:20], 5: words[:40], 6: words[:37],
+            7: words[:9], 8: words[:8], 9: words[:10], 10: words[5:30]}
+    docs = spark.createDataFrame(list(sets.items()), "id long, tokens array<string>")
+    expected = {}
+    for a, b in combinations(sets, 2):
+        similarity = len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]})
+        if similarity >= 0.9:
+            expected[a, b] = similarity
+    found = {(row.id_a, row.id_b): row.similarity for row in similar_pairs(docs, "id", "tokens", 0.9).collect()}
+    assert found == expected
+    assert size_classes(0.9, 9) == []
