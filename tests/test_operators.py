@@ -10,6 +10,7 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from fixtures import base_tables, write_snapshot_folder
 from helpers import bag
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,7 @@ from tablemend.operators.diff import RowIdentity, change_list
 from tablemend.operators.graph import walk_parents
 from tablemend.operators.lookups import keep_matching, missing_keys, resolve_ids
 from tablemend.operators.similarity import similar_pairs, size_classes
+from tablemend.plans.views import view_blanking_impact
 
 SCHEMA = "id bigint, k string, v string"
 values = st.one_of(st.none(), st.sampled_from(["a", "b", "sided", "Sided", " a", ""]))
@@ -220,3 +222,14 @@ def test_near_equal_sets_meet_and_small_ones_never_do(spark):
     found = {(row.id_a, row.id_b): row.similarity for row in similar_pairs(docs, "id", "tokens", 0.9).collect()}
     assert found == expected
     assert size_classes(0.9, 9) == []
+
+
+def test_impact_of_blanking_takes_no_more_joins_for_longer_chains(spark, scratch):
+    def joins(depth: int) -> int:
+        tables = base_tables()
+        tables["ir_ui_view"] += [{"id": 1000 + i, "name": f"v{i}", "priority": 16, "inherit_id": 999 + i if i else None}
+                                 for i in range(depth)]
+        return plan_of(view_blanking_impact(spark, write_snapshot_folder(
+            spark, f"{scratch}/{depth}", tables))).count("Join")
+
+    assert joins(4) == joins(9)
