@@ -20,7 +20,7 @@ from tablemend.operators.changes import (append_links, assign_ids, delete_where,
                                          normalize_column, number_rows, remap_values, set_column,
                                          update_by_key, update_from_lookup, update_matching)
 from tablemend.operators.diff import RowIdentity, change_list
-from tablemend.operators.graph import walk_parents
+from tablemend.operators.graph import reached, walk_parents
 from tablemend.operators.lookups import keep_matching, missing_keys, resolve_ids
 from tablemend.operators.similarity import similar_pairs, size_classes
 from tablemend.plans.views import view_blanking_impact
@@ -224,6 +224,13 @@ def test_near_equal_sets_meet_and_small_ones_never_do(spark):
     assert size_classes(0.9, 9) == []
 
 
+def test_edges_are_dealt_out_once(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (2, 3), (3, 1), (3, 4), (7, 8)], "src long, dst long")
+    found = reached(spark.createDataFrame([(1,), (1,)], "id long"), edges)
+    assert sorted(row.id for row in found.collect()) == [1, 2, 3, 4]
+    assert "Union" not in plan_of(found)
+
+
 def test_impact_of_blanking_takes_no_more_joins_for_longer_chains(spark, scratch):
     def joins(depth: int) -> int:
         tables = base_tables()
