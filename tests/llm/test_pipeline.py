@@ -51,3 +51,16 @@ def test_shared_passages_are_cut_out_and_characters_stay_whole(spark):
 @pytest.mark.parametrize("stage", STAGES)
 def test_stages_take_empty_tables(spark, stage):
     assert STAGES[stage](spark, spark.createDataFrame([], COLUMNS), "").isEmpty()
+
+
+def test_texts_kept_of_near_copies_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, prose("wood"), "en", "host", 1)] * 2, COLUMNS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = STAGES["near copies"](spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only the rows without an id are dealt out by their text.
+    assert "Union" in plan.splitlines()[1]
+    assert sum("Exchange" in line and "_text_hash" in line for line in plan.splitlines()) == 1
