@@ -71,9 +71,54 @@ def _hash_sql(names: list[str]) -> str:
     return f"xxhash64(array({nulls}){''.join(f', {_q(c)}' for c in names)})"
 
 
+#: Parts that rows are dealt to by a hash of their key. A set of parts is a bitmap of 64 parts in a row, at
+#: most a million rows, so that it can be sent to every task.
+KEY_PARTS = 1 << 26
+
+
+def _key_part(key: str) -> Column:
+    return F.expr(f"pmod(xxhash64(CAST({_q(key)} AS STRING)), {KEY_PARTS}L)").alias("_part")
+
+
+def _bitmap(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy(F.shiftright("_part", 6).alias("_word"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(_part & 63 AS INT)))").alias("_bits")))
+
+
+def differing_parts(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """A bitmap of the parts in which two versions of a table don't hold the same rows.
+
+    Only sums of 64-bit row hashes are shuffled. They are taken of each half, so that they can't overflow.
+    """
+    row = _hash_sql([c for c in before.columns if c in after.columns])
+
+    def hashes(df: DataFrame, sign: str) -> DataFrame:
+        return df.select(_key_part(key), F.expr(row).alias("_row")).selectExpr(
+            "_part", f"{sign}(_row & 4294967295L) AS _low", f"{sign}shiftrightunsigned(_row, 32) AS _high")
+
+    return _bitmap(hashes(before, "+").unionAll(hashes(after, "-")).groupBy("_part")
+                   .agg(F.sum("_low").alias("_low"), F.sum("_high").alias("_high"))
+                   .where("_low <> 0 OR _high <> 0"))
+
+
+def key_parts(rows: DataFrame, key: str) -> DataFrame:
+    """A bitmap of the parts that have a key of ``rows``."""
+    return _bitmap(rows.select(_key_part(key)))
+
+
+def in_parts(rows: DataFrame, key: str, bitmap: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows whose key is in a part of ``bitmap``, or all others; no row is shuffled."""
+    found = F.expr("coalesce(shiftright(_bits, CAST(_part & 63 AS INT)) & 1L, 0L) = 1L")
+    return (rows.select("*", _key_part(key)).withColumn("_word", F.shiftright("_part", 6))
+            .join(F.broadcast(bitmap), "_word", "left").where(found if inside else ~found)
+            .select(*[F.col(_q(c)) for c in rows.columns]))
+
+
 def _keyed_changes(name: str, before: DataFrame, after: DataFrame, ident: RowIdentity) -> DataFrame:
     """Changes between rows with the same key; a row without key is matched by its values."""
     key = ident.key
+    parts = differing_parts(before, after, key)
+    before, after = in_parts(before, key, parts), in_parts(after, key, parts)
     cols = [c for c in before.columns if c != key]
     after_cols = [c for c in after.columns if c != key]
     values = _hash_sql([c for c in cols if c in after_cols])

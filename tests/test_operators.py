@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablemend.operators.changes import (append_links, assign_ids, delete_where, insert_missing,
                                          normalize_column, number_rows, remap_values, set_column,
                                          update_by_key, update_from_lookup, update_matching)
-from tablemend.operators.diff import RowIdentity, change_list
+from tablemend.operators.diff import RowIdentity, change_list, differing_parts, in_parts
 from tablemend.operators.graph import reached, walk_parents
 from tablemend.operators.lookups import keep_matching, missing_keys, resolve_ids
 from tablemend.operators.similarity import similar_pairs, size_classes
@@ -195,6 +195,20 @@ def test_number_rows_keeps_every_row_of_many_partitions(spark, scratch):
     assert tuple(found) == (400_000, 400_000, 400_000, 101, 400_100)
 
 
+def test_only_differing_rows_are_compared(spark):
+    kept = [(i, "k", f"v{i}") for i in range(1000)]
+    before = frame(spark, [*kept, (2000, "k", "old"), (2001, "k", "gone"), (None, "k", "twice")])
+    after = frame(spark, [*kept, (2000, "k", "new"), (None, "k", "twice"), (None, "k", "twice")])
+    parts = differing_parts(before, after, "id")
+    near = in_parts(before, "id", parts)
+    assert bag(near.collect()) == bag([(2000, "k", "old"), (2001, "k", "gone"), (None, "k", "twice")])
+    assert bag(in_parts(before, "id", parts, inside=False).collect()) == bag(kept)
+    changes = change_list(spark, {"t": before}, {"t": after}, {"t": RowIdentity(key="id", repeats=True)})
+    assert bag(changes.select("row_key", "column_name", "change", "new_value", "rows").collect()) == bag([
+        ("2000", "v", "update", "new", 1), ("2001", None, "delete", None, 1),
+        (None, "k", "insert", "k", 1), (None, "v", "insert", "twice", 1)])
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
