@@ -184,7 +184,7 @@ def _string_marks(length: int):
     return run
 
 
-def _cut(out: StructType):
+def _cut(out: StructType, whole_characters: bool):
     """Remove the spans of each row from its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "_text"):
@@ -198,7 +198,8 @@ def _cut(out: StructType):
                     parts.append(text[at:start])
                     merged.append({"start": start, "end": end})
                     at = end
-                kept.append(b"".join([*parts, text[at:]]))
+                rest = b"".join([*parts, text[at:]])
+                kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
                 removed.append(merged)
             columns = dict(zip(rows.schema.names, rows.columns))
             columns |= {"kept": pa.array(kept, pa.binary()),
@@ -208,7 +209,7 @@ def _cut(out: StructType):
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: list[str] | None = None,
-                    bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+                    bucket_runs: int = BUCKET_RUNS, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere.
 
     ``docs`` has ``doc_id`` and ``text``. Returns the ``carried`` columns (all unless given),
@@ -217,7 +218,8 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: list[str] |
 
     Strings may overlap and may repeat within a text, but don't cross texts. All occurrences
     go, the first included, so repeated rows of ``length`` bytes or more become empty. NULL and
-    shorter texts stay whole, and an empty table gives an empty result.
+    shorter texts stay whole, and an empty table gives an empty result. A cut can split a character
+    of several bytes; ``whole_characters`` leaves the rest of it out of ``kept`` too.
     """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     carried = [c for c in (docs.columns if carried is None else carried) if c not in ("kept", "removed")]
@@ -255,7 +257,8 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: list[str] |
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     made = StructType.fromDDL("kept binary, removed array<struct<start: int, end: int>>")
     out = StructType([f for f in docs.schema if f.name in carried] + list(made))
-    return texts.join(spans, texts["_key"] == spans["key"], "left").drop("key", "_key").mapInArrow(_cut(out), out)
+    return texts.join(spans, texts["_key"] == spans["key"], "left").drop("key", "_key").mapInArrow(
+        _cut(out, whole_characters), out)
 
 
 def unrepeated_texts(spark, sf_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablemend.llm.bpe_codec import encode_words, join_ids, read_definition
 from tablemend.llm.likeness import TERMS, related_blocks, word_terms
-from tablemend.llm.text_arrays import text_slices
 from tablemend.llm.word_blocks import with_word_values
 
 SHARD_TOKENS = 1_000_000
@@ -135,41 +136,39 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, end_
         return [[join_ids(definition.value, text, values) for text in texts],
                 [terms[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, words, names, tokens, current = [], [], [], 0, None
-        sequence = TaskContext.get().partitionId() << 33
-
-        def packed() -> pa.RecordBatch:
-            nonlocal sequence
-            rows = []
-            for pieces in pack_shard(held, words, idf.value, width):
-                offset = 0
-                for i, start, length in pieces:
-                    rows.append((names[i], start, length, held[i][start:start + length].tobytes(),
-                                 len(held[i]), sequence, offset))
-                    offset += length
-                sequence += 1
-            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-            return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
-                                   [c.split()[0] for c in PIECES.split(", ")])
-
-        for rows, coded in text_slices(batches, "ids"):
-            for ids, doc, block, terms in zip(coded, *(rows.column(c).to_pylist() for c in ("doc_id", "block", "terms"))):
+    kinds = to_arrow_schema(StructType.fromDDL(PIECES))
+    used = 0  # sequences of this task so far
+
+    def shard(names: list[int], held: list[np.ndarray], words: list[np.ndarray]) -> pa.RecordBatch:
+        nonlocal used
+        rows, task = [], TaskContext.get().partitionId() << 33
+        for pieces in pack_shard(held, words, idf.value, width):
+            offset = 0
+            for i, start, length in pieces:
+                rows.append((names[i], start, length, held[i][start:start + length].tobytes(),
+                             len(held[i]), task + used, offset))
+                offset += length
+            used += 1
+        return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds.types)], schema=kinds)
+
+    def pack(coded: pa.Table) -> pa.Table:
+        packed, names, held, words, tokens = [], [], [], [], 0
+        for batch in coded.to_batches():
+            for name, ids, terms in zip(*(c.to_pylist() for c in batch.columns)):
                 # Blocks are about as large as a shard; one that came out far larger is cut.
-                if held and (block != current or tokens >= 2 * shard_tokens):
-                    yield packed()
-                    held, words, names, tokens = [], [], [], 0
-                current = block
+                if tokens >= 2 * shard_tokens:
+                    packed.append(shard(names, held, words))
+                    names, held, words, tokens = [], [], [], 0
+                names.append(name)
                 held.append(np.frombuffer(ids + end, "<u4"))
                 words.append(np.frombuffer(terms, "<u4").astype(np.int64))
-                names.append(doc)
                 tokens += len(held[-1])
         if held:
-            yield packed()
+            packed.append(shard(names, held, words))
+        return pa.Table.from_batches(packed, kinds)
 
-    coded = with_word_values(docs, lambda found: encode_words(definition.value, found), encode,
-                             "ids binary, terms binary", blocks=blocks)
-    return coded.mapInArrow(run, PIECES)
+    return with_word_values(docs, lambda found: encode_words(definition.value, found), encode,
+                            "ids binary, terms binary", blocks=blocks, finish=(pack, PIECES))
 
 
 def packed_sequences(spark, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:

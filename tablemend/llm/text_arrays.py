@@ -31,7 +31,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch.slice(first, 500)
-            texts = [value or b"" for value in part.column(column).to_pylist()]
+            texts = [value or b"" for value in part.column(column).cast(pa.binary()).to_pylist()]
             start = size = 0
             for i, text in enumerate(texts):
                 if i > start and size + len(text) > limit:
@@ -166,12 +166,15 @@ def map_texts(docs: DataFrame, carried: list[str], function: Callable, schema: s
     """
     new = StructType.fromDDL(schema)
     carried = [c for c in carried if c not in new.names]
-    docs = docs.select(*[F.col(f"`{c}`") for c in carried], F.col(text).cast("binary").alias("_text"))
-    out = StructType([f for f in docs.schema if f.name != "_text"] + list(new))
+    # Texts that are carried anyway go to the task once.
+    own = [] if text in carried else [F.col(text).cast("binary").alias("_text")]
+    docs = docs.select(*[F.col(f"`{c}`") for c in carried], *own)
+    read, kept = "_text" if own else text, len(carried)
+    out = StructType(list(docs.schema)[:kept] + list(new))
     types = to_arrow_schema(new).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "_text"):
+        for rows, texts in text_slices(batches, read):
             made = [pa.array(values, kind) for values, kind in zip(function(texts), types)]
-            yield pa.record_batch([*rows.columns[:-1], *made], out.names)
+            yield pa.record_batch([*rows.columns[:kept], *made], out.names)
     return docs.mapInArrow(run, out)

@@ -93,7 +93,8 @@ def words_by_bucket(texts: Iterable[bytes], buckets: int, prefix: int | None) ->
 
 
 def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema: str,
-                     prefix: int | None = None, blocks: DataFrame | None = None) -> DataFrame:
+                     prefix: int | None = None, blocks: DataFrame | None = None,
+                     finish: tuple[Callable, str] | None = None) -> DataFrame:
     """Derive columns from texts through a value for each distinct word.
 
     ``resolve(words)`` takes sorted distinct words (bytes without white space) and returns a
@@ -103,11 +104,12 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     each column of ``schema``. The result has ``doc_id`` and these columns, with a row for
     each row of ``docs``; a NULL text counts as empty.
 
-    Neighbours share a block unless ``blocks`` has the texts dealt otherwise, as rows of ``PACKED``; then
-    ``block`` follows ``doc_id`` in the result, whose partitions hold a block's rows together.
+    Neighbours share a block unless ``blocks`` has the texts dealt otherwise, as rows of ``PACKED``.
+    ``finish`` is a function and a schema: the function takes the table of a whole block and returns the
+    one that goes out instead. A step of its own after this one would keep a second Python process for
+    each core, and pass all that was derived through both.
     """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    carried = ["doc_id"] if blocks is None else ["doc_id", "block"]
     blocks = (packed_blocks(docs) if blocks is None else blocks).repartition(count, "block")
 
     def ask(block: int, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +142,7 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
     answers = (blocks.sortWithinPartitions("block")
                .mapInArrow(distinct_words, "block long, bucket long, " + _SQUEEZED.format("words"))
                .groupBy("bucket").applyInArrow(resolved, "block long, bucket long, " + _SQUEEZED.format("found")))
-    out = StructType.fromDDL(", ".join([*(f"{c} long" for c in carried), schema]))
-    arrow = to_arrow_schema(out)
+    arrow = to_arrow_schema(StructType.fromDDL(f"doc_id long, {schema}"))
 
     def applied(packed: pa.Table, answers: pa.Table) -> pa.Table:
         runs = [_unpack(row) for row in packed.to_pylist()]
@@ -153,9 +154,10 @@ def with_word_values(docs: DataFrame, resolve: Callable, apply: Callable, schema
             values.update(zip(words, pickle.loads(unsqueeze(data.as_py(), size.as_py()))))
         made = []
         for ids, texts in runs:
-            same = [ids, [packed.column("block")[0].as_py()] * len(ids)][:len(carried)]
-            made.append(pa.record_batch([pa.array(x, kind) for x, kind in zip([*same, *apply(texts, values)], arrow.types)],
+            made.append(pa.record_batch([pa.array(x, kind) for x, kind in zip([ids, *apply(texts, values)], arrow.types)],
                                         schema=arrow))
-        return pa.Table.from_batches(made, arrow)
+        table = pa.Table.from_batches(made, arrow)
+        return finish[0](table) if finish else table
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(applied, out)
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(applied, finish[1] if finish else f"doc_id long, {schema}"))

@@ -64,3 +64,16 @@ def test_texts_kept_of_near_copies_are_shuffled_once(spark):
     # Only the rows without an id are dealt out by their text.
     assert "Union" in plan.splitlines()[1]
     assert sum("Exchange" in line and "_text_hash" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_no_core_runs_two_python_steps_at_once(spark, tmp_path, stage):
+    docs = spark.createDataFrame([(1, prose("wood"), "en", "host", 1)] * 2, COLUMNS)
+    docs.write.parquet(str(tmp_path / "docs"))
+    result = STAGES[stage](spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # A branch of the plan starts anew at each exchange; more than one step in it share a task.
+    steps = 0
+    for line in plan.splitlines():
+        steps = 0 if "Exchange" in line or "+- :" in line or ":- " in line else steps + ("InArrow" in line)
+        assert steps < 2, plan
