@@ -8,9 +8,9 @@ refined by the buckets of later positions:
 1. Each string belongs to the position of the smallest hash among its q-grams, so equal strings
    belong to equal q-grams at the same distance. Neighbouring strings that share a position form
    a run. Runs fall into buckets by that q-gram.
-2. Where all runs of a bucket have equal text, they are repeated as a whole; a run alone in its
-   bucket is unique.
-3. What is left, mostly the edges of repeated passages, goes to tasks by bucket. There, positions
+2. Runs of a bucket with equal text are repeated as a whole, and one stands for all of them from
+   here on; a run alone in its bucket is unique.
+3. Buckets with different runs, mostly the edges of repeated passages, go to tasks. There, positions
    are numbered by their first bytes, and then again and again by their own number and that of the
    position where those bytes end. Each round uses the numbers of the one before and so doubles
    the bytes that they stand for; positions that are alone with their number leave.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,8 @@ from tablemend.llm.text_arrays import SpanHasher, mix, text_slices
 LENGTH = 200
 #: Runs of one bucket that are compared in one task at most; larger buckets are spread over all tasks.
 BUCKET_RUNS = 20_000
+#: Runs of small buckets that are compared together, about: few enough for a processor's cache.
+COMPARED_RUNS = 250
 _RUNS = "gram long, run long, key long, anchor int, low int, high int"
 
 
@@ -162,7 +164,7 @@ def _compared(length: int):
         held: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(held) >= 5000 and held[-1][0] != row[0]:
+                if len(held) >= COMPARED_RUNS and held[-1][0] != row[0]:
                     yield compare(held)
                     held = []
                 held.append(row)
@@ -227,18 +229,22 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: list[str] |
     docs = docs.select(*[F.col(f"`{c}`") for c in carried], F.col("text").cast("binary").alias("_text"),
                        F.xxhash64("text", "doc_id").alias("_key"))
 
-    runs = docs.select("_text", "_key").mapInArrow(_runs(length), _RUNS)
-    buckets = (runs.groupBy("gram").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("open"))
-               .where("n > 1"))
-    # Where all runs of a bucket have equal text, they are settled.
-    runs = runs.join(buckets, "gram").select("gram", "key", "anchor", "low", "high", "open", "n").checkpoint()
+    # One shuffle and one sort by bucket and run tell which runs are copies, and which buckets are open.
+    bucket, copies, place = Window.partitionBy("gram"), Window.partitionBy("gram", "run"), F.struct("key", "low")
+    runs = (docs.select("_text", "_key").mapInArrow(_runs(length), _RUNS)
+            .select("*", (F.count("*").over(copies) > 1).alias("copied"),
+                    (F.min(place).over(copies) == place).alias("first"))
+            .select("*", F.count("*").over(bucket).alias("n"),
+                    (F.min("run").over(bucket) < F.max("run").over(bucket)).alias("open"))
+            .where("n > 1").select("gram", "key", "anchor", "low", "high", "copied", (F.col("open") & F.col("first"))
+                                   .alias("open"), "n").checkpoint())
 
     texts = docs.repartition(count, "_key")
     wanted = (runs.where("open").groupBy("key").agg(F.collect_set(F.struct("gram", "anchor", "low", "high", "n"))
                                                     .alias("runs")))
     # The large buckets are known beforehand, so that texts are shuffled once if there are none.
     large = F.col("n") > bucket_runs
-    spans = runs.where("not open").select("key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
+    spans = runs.where("copied").select("key", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
 
     def contexts(some: DataFrame) -> DataFrame:
         # All columns go along, so that Spark can use the shuffled texts again for the result.

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemend.llm import repeated_passages
 from tablemend.llm.bpe_codec import decode_documents, encode_documents
 from tablemend.llm.jaccard_join import jaccard_components
 from tablemend.llm.language_id import fit_language_models, identify_language
@@ -61,6 +62,25 @@ def test_repeated_bytes_match_a_count_of_all_strings(docs, texts, bucket_runs):
     assert found == expected
 
 
+def test_one_of_many_copies_is_compared_with_other_texts(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, text) for i in range(50)] + [(50, text[:200] + "something else " * 2)]
+    seen, compared = spark.sparkContext.accumulator(0), repeated_passages._compared
+
+    def counted(length):
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        inner = compared(length)
+        return lambda batches: inner(count(batches))
+
+    monkeypatch.setattr(repeated_passages, "_compared", counted)
+    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    assert {bytes(r.kept) for r in found} == {b"", b"something else " * 2}
+    assert 0 < seen.value < 50
+
+
 @pytest.mark.parametrize("length", [1, 5, 8, 9, 20, 64, 200])
 def test_positions_are_numbered_by_their_strings(length):
     rng = random.Random(length)
