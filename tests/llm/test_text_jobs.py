@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablemend.llm import repeated_passages
+from tablemend.llm import quality_rules, repeated_passages
 from tablemend.llm.bpe_codec import decode_documents, encode_documents
 from tablemend.llm.jaccard_join import jaccard_components
 from tablemend.llm.language_id import fit_language_models, identify_language
@@ -248,6 +248,22 @@ def test_hosts_are_held_against_each_other_and_junk_fails_on_any(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == {*range(1000, 1006), 2000, 2001}
 
 
+@pytest.mark.parametrize(("hosts", "shuffled"), [(10, False), (2, True)])
+def test_texts_stay_in_place_unless_there_are_very_many_hosts(spark, monkeypatch, hosts, shuffled):
+    monkeypatch.setattr(quality_rules, "BROADCAST_HOSTS", hosts)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # the size of the rates can't be told from the plan
+    try:
+        rows = [(i, f"host{i % 5}" if i else None, " ".join(f"word{k}" for k in range(60))) for i in range(20)]
+        judged = judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange hashpartitioning" in plan) == shuffled
+        assert {r.doc_id for r in judged.where("kept").collect()} == set(range(20))
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer_path):
     none = docs.where("doc_id = -5")
     apart = F.lit(False)
