@@ -15,7 +15,7 @@ two documents of different regions can't link.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -354,8 +354,8 @@ def _without_loners(cells: DataFrame, sets, percent: int, limit: int) -> DataFra
     buckets = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = cells.groupBy("region").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > limit)
     members = cells.join(large, "region", "left_semi")
-    shared = (sets(members.select("region", "doc_id"))
-              .mapInArrow(_shingles_by_bucket(buckets), "bucket int, keys binary, docs binary")
+    shared = (sets(members.select("region", "doc_id"), _shingles_by_bucket(buckets),
+                   "bucket int, keys binary, docs binary")
               .repartition(buckets, F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(F.col("bucket")))
               .mapInArrow(_shared_shingles, "doc_id long, shared long")
               .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
@@ -450,9 +450,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
         F.max("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("least"))
     cells = cells.join(sized, "doc_id").checkpoint()
 
-    def sets(members: DataFrame) -> DataFrame:
+    def sets(members: DataFrame, finish: Callable = iter,
+             schema: str = "region long, doc_id long, shingles binary") -> DataFrame:
+        # What is made of the sets at once is made in the same step: another one would keep a second
+        # Python process for each core.
+        made = _with_sets(width)
         return (docs.join(members, "doc_id").select("region", "doc_id", "text")
-                .mapInArrow(_with_sets(width), "region long, doc_id long, shingles binary"))
+                .mapInArrow(lambda batches: finish(made(batches)), schema))
 
     cells = _divide(_without_loners(cells, sets, percent, region_shingles), sets, percent, region_shingles)
     links = (sets(cells.select("region", "doc_id")).repartition("region")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from tablemend.llm.jaccard_join import jaccard_components
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -77,3 +78,31 @@ def test_no_core_runs_two_python_steps_at_once(spark, tmp_path, stage):
     for line in plan.splitlines():
         steps = 0 if "Exchange" in line or "+- :" in line or ":- " in line else steps + ("InArrow" in line)
         assert steps < 2, plan
+
+
+def test_tables_kept_while_near_copies_are_sought_take_one_python_step_each(spark, monkeypatch):
+    rows = [(i, f"{prose('wood')} {prose(f'own{i}', 3)}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plans, checkpoint = [], type(docs).checkpoint
+
+    def noted(table, *args, **kwargs):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "checkpoint", noted)
+    found = jaccard_components(docs, region_shingles=100)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert any("InArrow" in plan for plan in plans)
+    for plan in plans:
+        steps = 0
+        for line in plan.splitlines():
+            steps = 0 if "Exchange" in line or "+- :" in line or ":- " in line else steps + ("InArrow" in line)
+            assert steps < 2, plan
+
+
+def test_stages_hold_few_texts_at_once(spark):
+    assert all(hasattr(stage, "__wrapped__") for stage in STAGES.values())
+    for key in corpus_pipeline.TEXT_SETTINGS:
+        spark.conf.unset(key)
+    kept_by(spark, "quality rules", [(1, prose("wood"))])
+    assert {key: spark.conf.get(key) for key in corpus_pipeline.TEXT_SETTINGS} == corpus_pipeline.TEXT_SETTINGS
